@@ -12,6 +12,8 @@ from cadastra.functions.text import root_of_key
 from cadastra.operators import novelty as N
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.operators.joins import broadcast_if_small
+from cadastra.plans import monitor
+from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables
 
 DEFAULT_UF = "SP"
@@ -111,12 +113,10 @@ def monitor_new_roots(spark: SparkSession, tables_dir: str, search_id: str = DEF
     """Roots matching a saved search and not yet in its seen set (empty on
     the first run, whose matches only form the baseline)."""
     t = RegistryTables(spark, tables_dir)
-    vistos = t.table("vistos")
+    root = scratch_path(spark, "monitor")
     matching = _monitor_matching(t, uf, municipio)
-    if N.seen_roots(vistos, search_id).isEmpty():
-        return matching.select(F.lit(search_id).alias("id_busca"), "cnpj_basico",
-                               F.current_date().alias("detectado_em")).limit(0)
-    return N.unseen_roots(vistos, matching, search_id)
+    monitor.run_monitor(spark, root, matching, search_id, initial_seen=t.table("vistos"))
+    return monitor.read_log(spark, root)
 
 
 def seen_set_union(spark: SparkSession, tables_dir: str, search_id: str = DEFAULT_SEARCH_ID,

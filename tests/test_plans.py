@@ -96,3 +96,42 @@ def test_export_round_trip_and_bounded_files(spark, sf001, root):
         starts.append(ids[pos])
         pos += s.linhas
     assert [s.primeiro for s in sorted(slices, key=lambda s: s.arquivo_ordem)] == starts
+
+
+def test_monitor_baseline_then_new_roots(spark, sf001, root):
+    from cadastra.plans import monitor
+    t = RegistryTables(spark, sf001)
+    cur = t.current().filter((F.col("uf") == "SP") & (F.col("situacao_cadastral") == "02"))
+    first_part = cur.filter(F.col("cnpj_basico") < "00500000")
+    # first run for a new search id: nothing reported, matches become the baseline
+    out = monitor.run_monitor(spark, root, first_part, "busca_teste")
+    assert out.isEmpty() and monitor.read_log(spark, root).isEmpty()
+    # second run over all rows: only roots outside the baseline are reported
+    out2 = monitor.run_monitor(spark, root, cur, "busca_teste").collect()
+    expected = {r.cnpj_basico for r in cur.filter(F.col("cnpj_basico") >= "00500000")
+                .select("cnpj_basico").distinct().collect()} - \
+        {r.cnpj_basico for r in first_part.select("cnpj_basico").distinct().collect()}
+    assert {r.cnpj_basico for r in out2} == expected
+    # third run: nothing new, log unchanged, seen set grew by versions only
+    assert monitor.run_monitor(spark, root, cur, "busca_teste").isEmpty()
+    assert monitor.read_log(spark, root).count() == len(expected)
+    seen, version = monitor.latest_seen(spark, root)
+    assert version == 3
+
+
+def test_retention_rewrites_only_the_boundary_day(spark, sf001, root):
+    import datetime as dt
+    from cadastra.plans import retention
+    ev = spark.read.parquet(f"{sf001}/eventos.parquet")
+    path = f"{root}/log"
+    retention.write_log(ev, path)
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("dia=")}
+    instant = dt.datetime(2026, 7, 31, 12, 30)
+    kept = retention.apply_retention(spark, path, instant, 30, key="id")
+    cut = instant - dt.timedelta(days=30)
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in Path(path).iterdir() if p.name.startswith("dia=")}
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert changed == [f"dia={cut.date().isoformat()}"]
+    exp = ev.filter(F.col("quando") >= F.lit(cut)).dropDuplicates(["id"])
+    assert kept.count() == exp.count()
+    assert kept.select("id").exceptAll(exp.select("id")).isEmpty()
