@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.weights import rows_per_root
 
 
@@ -37,21 +38,24 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
     ``tables`` maps a label to ``(DataFrame, key column)``.  ``linhas`` counts
     the rows of a key, ``distintas`` the distinct whole rows among them
-    (1 means exact repeats only).  Two-level aggregation keeps a hot key from
-    landing whole in one task.
+    (1 means exact repeats only).  Keys are counted first (map-side partial
+    aggregation, one row per key), so only the rows of repeated keys -- a
+    small share -- are shuffled again to count distinct whole rows.
     """
     parts = []
     for label, (df, key) in tables.items():
-        rows = (df.select(F.lit(label).alias("tabela"), F.col(key).alias("chave"),
-                          F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-                .groupBy("tabela", "chave", "_row").agg(F.count(F.lit(1)).alias("_n")))
-        parts.append(rows.groupBy("tabela", "chave")
-                     .agg(F.sum("_n").cast("long").alias("linhas"),
-                          F.count(F.lit(1)).cast("long").alias("distintas")))
+        counts = df.groupBy(F.col(key).alias("chave")).agg(F.count(F.lit(1)).alias("linhas")) \
+            .filter(F.col("linhas") > 1)
+        dup_rows = df.join(broadcast_if_small(counts.select(F.col("chave").alias(key))), key, "left_semi")
+        whole = (dup_rows.select(F.col(key).alias("chave"), F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+                 .groupBy("chave").agg(F.count_distinct("_row").alias("distintas")))
+        parts.append(counts.join(whole, "chave", "inner")
+                     .select(F.lit(label).alias("tabela"), "chave", F.col("linhas").cast("long"),
+                             F.col("distintas").cast("long")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("linhas") > 1)
+    return out
 
 
 def row_conservation(raw: DataFrame, empresas: DataFrame, simples: DataFrame,

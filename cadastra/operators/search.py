@@ -286,3 +286,39 @@ def page(rows: DataFrame, limit: int = 300, offset: int = 0) -> DataFrame:
         rows.orderBy(*result_order()).limit(limit)
     w = Window.orderBy(*result_order())
     return top.withColumn("posicao", (F.row_number().over(w) + F.lit(offset)).cast("long"))
+
+
+def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f: SearchFilter) -> DataFrame:
+    """The same search over a stored enriched table (partitioned by ``uf``):
+    the state filter prunes partitions, city and activity codes become
+    broadcast semi-joins, and no join with the company tables is needed."""
+    names = f.city_names()
+    uf = f.normalized_uf()
+    if not names and not uf:
+        raise SearchError("a city or a state is required")
+    cond = F.lit(True)
+    if uf:
+        cond = cond & (F.col("uf") == uf)
+    if f.bairro and f.bairro.strip():
+        cond = cond & F.col("bairro_norm").contains(F.lit(fold_text(f.bairro)))
+    if f.apenas_ativas:
+        cond = cond & (F.col("situacao_cadastral") == ACTIVE_STATUS)
+    if f.com_telefone:
+        cond = cond & F.col("tem_telefone")
+    if f.com_email:
+        cond = cond & F.col("tem_email")
+    if f.apenas_matriz:
+        cond = cond & (F.col("matriz_filial") == "1")
+    out = wide.filter(cond & enriched_predicate(f))
+    if names:
+        codes = city_codes(municipios, names)
+        if codes.isEmpty():
+            raise SearchError("no city matches " + ", ".join(names))
+        out = out.join(F.broadcast(codes.select(F.col("municipio").alias("municipio_codigo"))),
+                       "municipio_codigo", "left_semi")
+    if f.cnae and f.cnae.strip():
+        acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
+        if acts.isEmpty():
+            raise SearchError(f"no activity matches {f.cnae!r}")
+        out = out.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
+    return out

@@ -19,9 +19,16 @@ def rows_per_root(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_weight(est: DataFrame, empresas: DataFrame, simples: DataFrame) -> DataFrame:
-    """Add ``peso`` (enriched rows per establishment row) to ``est``."""
+    """Add ``peso`` (enriched rows per establishment row) to ``est``.
+
+    Establishment rows are first collapsed per distinct combination of their
+    columns (all branches of a chain in one city become one row carrying
+    their count), so the join shuffles at most one row per such group.
+    """
+    grouped = est.groupBy(*est.columns).agg(F.count(F.lit(1)).alias("_n_rows"))
     emp = rows_per_root(empresas, "_n_empresas")
     tax = rows_per_root(simples, "_n_simples")
-    out = est.join(emp, "cnpj_basico", "left").join(tax, "cnpj_basico", "left")
-    peso = F.coalesce(F.col("_n_empresas"), F.lit(1)) * F.coalesce(F.col("_n_simples"), F.lit(1))
-    return out.withColumn("peso", peso.cast("long")).drop("_n_empresas", "_n_simples")
+    out = grouped.join(emp, "cnpj_basico", "left").join(tax, "cnpj_basico", "left")
+    peso = (F.col("_n_rows") * F.coalesce(F.col("_n_empresas"), F.lit(1))
+            * F.coalesce(F.col("_n_simples"), F.lit(1)))
+    return out.withColumn("peso", peso.cast("long")).drop("_n_empresas", "_n_simples", "_n_rows")

@@ -58,6 +58,27 @@ TABLE_NAMES = ("estabelecimentos", "empresas", "simples", "municipios", "cnaes",
                "publicacoes", "linhas_brutas", "vistos", "eventos", "tentativas")
 
 
+def _text(fields: list[str]) -> str:
+    return ", ".join(f"{c} string" for c in fields)
+
+
+# Declared schemas of the landed tables: registry tables are all text (a
+# typed read would fail a whole file on one bad field); declaring them also
+# spares schema inference from file footers.
+SCHEMAS = {
+    "estabelecimentos": _text(ESTABLISHMENT_FIELDS + ["referencia", "arquivo"]),
+    "empresas": _text(COMPANY_FIELDS + ["arquivo"]),
+    "simples": _text(TAX_FIELDS),
+    "municipios": _text(LOOKUP_FIELDS),
+    "cnaes": _text(LOOKUP_FIELDS),
+    "publicacoes": "caminho string, eh_pasta boolean, tamanho bigint, modificado timestamp_ntz",
+    "linhas_brutas": "arquivo string, membro string, linha bigint, bruto binary",
+    "vistos": "id_busca string, chave string",
+    "eventos": "id bigint, quando timestamp_ntz, tipo string, usuario string, ip string, detalhe string",
+    "tentativas": "id bigint, usuario string, ip string, quando timestamp_ntz, sucesso int",
+}
+
+
 def current_reference(est: DataFrame) -> Column:
     """Scalar subquery: the newest publication month in ``est``."""
     return est.select(F.max("referencia")).scalar()
@@ -91,7 +112,10 @@ class RegistryTables:
         return f"{self.base}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     @cached_property
     def estabelecimentos(self) -> DataFrame:

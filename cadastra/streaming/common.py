@@ -13,7 +13,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one landed table (``<name>.parquet`` in
     ``tables_dir``); new files landing there arrive as new micro-batches."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    from cadastra.sources.tables import SCHEMAS
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

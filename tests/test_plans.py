@@ -135,3 +135,22 @@ def test_retention_rewrites_only_the_boundary_day(spark, sf001, root):
     exp = ev.filter(F.col("quando") >= F.lit(cut)).dropDuplicates(["id"])
     assert kept.count() == exp.count()
     assert kept.select("id").exceptAll(exp.select("id")).isEmpty()
+
+
+def test_search_over_stored_table_matches_raw_search(spark, sf001, root):
+    from cadastra.operators import search as S
+    t = RegistryTables(spark, sf001)
+    target = f"{root}/snap"
+    build.build_wide(spark, t, build.newest_reference(t), target)
+    wide = build.read_wide(spark, target)
+    filters = [S.SearchFilter(uf="SP"),
+               S.SearchFilter(cidades=["sao bernaldo da vargem", "Tami"], com_email=True),
+               S.SearchFilter(uf="rs", bairro="jardim", apenas_simples=True, cnae="comercio"),
+               S.SearchFilter(uf="MG", apenas_ativas=False, portes=["01", "03"], capital_min=1000.0)]
+    for f in filters:
+        a = S.page(S.search_enriched(wide, t.municipios, t.cnaes, f), 50, 10)
+        b = S.page(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, f), 50, 10)
+        cols = ["posicao", "cnpj_numerico", "razao_social", "uf"]
+        assert a.select(cols).collect() == b.select(cols).collect()
+    with pytest.raises(S.SearchError):
+        S.search_enriched(wide, t.municipios, t.cnaes, S.SearchFilter())
