@@ -16,16 +16,28 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.registry import establishment_id, parse_yyyymmdd
 from cadastra.functions.text import root_of_key
+from cadastra.operators.joins import BROADCAST_MAX_ROWS, bounded_rows
 
 
 def with_id(df: DataFrame, name: str = "cnpj_numerico") -> DataFrame:
     return df.withColumn(name, establishment_id())
 
 
-def new_rows(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Current rows whose id occurs in no previous row (repeated rows kept)."""
+def new_rows(current: DataFrame, previous: DataFrame,
+             max_broadcast_ids: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Current rows whose id occurs in no previous row (repeated rows kept).
+
+    When the (filtered) current side has few ids -- a search in one city --
+    they are broadcast to filter the previous publication's ids map-side, so
+    the previous publication is scanned (id column only) but not shuffled.
+    Otherwise both sides are shuffled on the id for a sort-merge anti-join.
+    """
+    cur = with_id(current)
     prev_ids = previous.select(establishment_id().alias("cnpj_numerico"))
-    return with_id(current).join(prev_ids, "cnpj_numerico", "left_anti")
+    cur_ids = cur.select("cnpj_numerico").distinct()
+    if bounded_rows(cur_ids, max_broadcast_ids) <= max_broadcast_ids:
+        prev_ids = prev_ids.join(F.broadcast(cur_ids), "cnpj_numerico", "left_semi")
+    return cur.join(prev_ids, "cnpj_numerico", "left_anti")
 
 
 def approximate_new_rows(current: DataFrame, today: _dt.date, days: int = 180) -> DataFrame:
