@@ -14,3 +14,8 @@ def relevant_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publication_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.select_publication(RegistryTables(spark, tables_dir).table("publicacoes"))
+
+
+def publication_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month folder: archive kinds present and missing, and whether it can be installed."""
+    return L.publication_completeness(RegistryTables(spark, tables_dir).table("publicacoes"))

@@ -48,6 +48,38 @@ class SearchFilter:
     aberta_de: _dt.date | None = None
     aberta_ate: _dt.date | None = None
 
+    @classmethod
+    def from_form(cls, form: dict) -> "SearchFilter":
+        """Filter from web-form text: comma-separated cities, trimmed state,
+        truthy '1'/'on'/'true' flags, capital ignored when not a number,
+        dates as yyyy-mm-dd."""
+        def flag(name, default=False):
+            v = form.get(name)
+            return default if v is None else str(v).strip().lower() in ("1", "on", "true")
+
+        def number(name):
+            try:
+                return float(str(form.get(name, "")).replace(",", "."))
+            except ValueError:
+                return None
+
+        def day(name):
+            v = str(form.get(name, "") or "").strip()
+            try:
+                return _dt.date.fromisoformat(v) if v else None
+            except ValueError:
+                return None
+
+        cities = [c.strip() for c in str(form.get("cidades", "") or "").split(",") if c.strip()]
+        portes = [p.strip() for p in str(form.get("portes", "") or "").split(",") if p.strip()]
+        return cls(cidades=cities, uf=(str(form.get("uf") or "").strip().upper() or None),
+                   bairro=(str(form.get("bairro") or "").strip() or None),
+                   cnae=(str(form.get("cnae") or "").strip() or None),
+                   apenas_ativas=flag("apenas_ativas", True), apenas_simples=flag("apenas_simples"),
+                   apenas_mei=flag("apenas_mei"), com_telefone=flag("com_telefone"),
+                   com_email=flag("com_email"), apenas_matriz=flag("apenas_matriz"), portes=portes,
+                   capital_min=number("capital_min"), aberta_de=day("aberta_de"), aberta_ate=day("aberta_ate"))
+
     def normalized_uf(self) -> str | None:
         return self.uf.strip().upper() if self.uf and self.uf.strip() else None
 

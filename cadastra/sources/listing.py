@@ -69,3 +69,23 @@ def select_publication(listing: DataFrame) -> DataFrame:
     pubs = publications(listing)
     return (pubs.orderBy(F.col("referencia").isNotNull(), F.desc("referencia")).limit(1)
             .select("referencia", "pasta", "arquivos"))
+
+
+# Archives a publication must hold to be installed; the others only warn.
+REQUIRED_PREFIXES = ["estabelecimentos"]
+
+
+def publication_completeness(listing: DataFrame) -> DataFrame:
+    """Per month folder: which registry archive kinds are present, whether
+    the required ones are (a missing establishments set is fatal, a missing
+    company, tax or lookup set only a warning), and the missing kinds."""
+    arc = archives(listing).filter(F.col("pasta").rlike(MONTH_FOLDER))
+    kinds = arc.groupBy(F.col("pasta").alias("referencia")).agg(
+        F.array_sort(F.collect_set("prefixo")).alias("presentes"),
+        F.count(F.lit(1)).alias("arquivos"))
+    wanted = F.array(*[F.lit(p) for p in REGISTRY_PREFIXES])
+    required = F.array(*[F.lit(p) for p in REQUIRED_PREFIXES])
+    return kinds.select(
+        "referencia", "arquivos", "presentes",
+        F.array_except(wanted, F.col("presentes")).alias("faltando"),
+        (F.size(F.array_except(required, F.col("presentes"))) == 0).alias("instalavel"))
