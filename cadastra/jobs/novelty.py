@@ -121,8 +121,16 @@ def monitor_new_roots(spark: SparkSession, tables_dir: str, search_id: str = DEF
 
 def seen_set_union(spark: SparkSession, tables_dir: str, search_id: str = DEFAULT_SEARCH_ID,
                    uf: str = DEFAULT_UF) -> DataFrame:
+    """New seen-set version: all old keys as roots united with the roots now
+    matching the search; written as a version and read back."""
     t = RegistryTables(spark, tables_dir)
-    return N.seen_union(t.table("vistos"), standard_filter(t.current(), uf), search_id)
+    union = N.seen_union(t.table("vistos"), standard_filter(t.current(), uf), search_id)
+    root = scratch_path(spark, "monitor")
+    v = monitor.write_seen_version(spark, root, union)
+    seen, version = monitor.latest_seen(spark, root)
+    if version != v:
+        raise RuntimeError(f"seen-set version {v} was not the newest after writing it")
+    return seen
 
 
 def root_of_formatted_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from cadastra.operators.enrich import (
     company_side, enrich_tables, join_company_and_tax, lookup_side, tax_side,
 )
 from cadastra.operators.weights import with_weight
+from cadastra.plans import snapshots
+from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables, current_reference
 
 
@@ -85,10 +87,14 @@ def _weighted_current(t: RegistryTables) -> DataFrame:
 
 
 def city_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (uf, municipality code): name, folded name and enriched row count."""
+    """Per (uf, municipality code): name, folded name and enriched row count.
+    The index is written as its own table and read back in (uf, name) order."""
     t = RegistryTables(spark, tables_dir)
-    return cityindex.city_index(t.current().select("cnpj_basico", "uf", "municipio"),
-                                t.empresas, t.simples, t.municipios)
+    idx = cityindex.city_index(t.current().select("cnpj_basico", "uf", "municipio"),
+                               t.empresas, t.simples, t.municipios)
+    path = scratch_path(spark, "city-index")
+    idx.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path).orderBy("uf", "municipio", "municipio_codigo")
 
 
 def index_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,10 +111,14 @@ def status_uf_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row description of the current snapshot from its city index."""
+    """One-row description of the current snapshot from its city index,
+    written next to the snapshot and read back."""
     t = RegistryTables(spark, tables_dir)
     idx = cityindex.city_index_from_weighted(_weighted_current(t), t.municipios)
-    return cityindex.snapshot_metadata(idx, current_reference(t.estabelecimentos))
+    meta = cityindex.snapshot_metadata(idx, current_reference(t.estabelecimentos)).collect()[0]
+    root = scratch_path(spark, "installation")
+    snapshots.write_metadata(spark.createDataFrame([meta]), root, meta.referencia)
+    return snapshots.read_metadata(spark, root, meta.referencia)
 
 
 def dimension_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

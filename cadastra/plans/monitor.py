@@ -60,3 +60,12 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/log"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/log")
+
+
+def write_seen_version(spark: SparkSession, root: str, seen: DataFrame) -> int:
+    """Write ``seen`` as the next seen-set version; earlier versions stay
+    readable until this write commits.  Returns the new version number."""
+    _, version = latest_seen(spark, root)
+    (seen.select("id_busca", "chave").withColumn("version", F.lit(version + 1).cast("long"))
+     .write.mode("errorifexists").parquet(f"{root}/seen/version={version + 1:08d}"))
+    return version + 1
