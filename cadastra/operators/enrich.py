@@ -84,7 +84,9 @@ def enrich(est: DataFrame, empresas: DataFrame, simples: DataFrame,
     joins by the optimizer.  ``company_as_stored`` keeps NULL company text as
     NULL instead of ''.
     """
-    e = text_as_empty(est.select(*ESTABLISHMENT_KEPT), ESTABLISHMENT_KEPT)
+    # the join key passes through untouched (it is never NULL), so a stored
+    # bucketing or partitioning on it is kept
+    e = text_as_empty(est.select(*ESTABLISHMENT_KEPT), [c for c in ESTABLISHMENT_KEPT if c != "cnpj_basico"])
     j = join_company_and_tax(e, company_side(empresas, company_as_stored), tax_side(simples))
     j = (j.join(lookup_side(municipios, "municipio", "municipio_nome"), "municipio", "left")
           .join(lookup_side(cnaes, "cnae_principal", "cnae_nome"), "cnae_principal", "left"))

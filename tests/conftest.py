@@ -18,7 +18,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="cadastra-tests", shuffle_partitions=4)
+    import tempfile
+    warehouse = tempfile.mkdtemp(prefix="cadastra-warehouse-")
+    s = build_session("local[4]", app_name="cadastra-tests", shuffle_partitions=4,
+                      extra={"spark.sql.warehouse.dir": warehouse})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
