@@ -75,7 +75,7 @@ def unresolved_cities(spark: SparkSession, tables_dir: str, names: list[str] | N
 
 def suggest_cities(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     t = RegistryTables(spark, tables_dir)
-    terms = terms if terms is not None else ["sao", "serra d'", "vargem", "zzz"]
+    terms = terms if terms is not None else ["sao", "serra d'", "vargem", "zzz", " "]
     return S.suggest_cities(S.index_entries(t.current(), t.municipios), terms)
 
 

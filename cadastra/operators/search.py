@@ -149,7 +149,7 @@ def suggest_cities(index: DataFrame, terms: list[str], per_term: int = 8) -> Dat
     each folded term, ordered by name then uf.  Terms are a literal list, so
     each entry emits the terms it contains; no join is needed and the top-N
     per term is limited map-side (window group limit)."""
-    folded = sorted({fold_text(t) for t in terms if t is not None})
+    folded = sorted({fold_text(t) for t in terms if t and t.strip()})
     entries = index.select("municipio", "uf", F.coalesce("municipio_norm", fold_query("municipio"))
                            .alias("norm")).distinct()
     arr = F.array(*[F.lit(t) for t in folded]) if folded else F.array().cast("array<string>")
