@@ -117,31 +117,49 @@ def _codes_named(municipios: DataFrame, names: DataFrame) -> DataFrame:
     return m.join(F.broadcast(names), "nome_fold", "inner")
 
 
-def resolve_cities(est: DataFrame, municipios: DataFrame, names: list[str],
-                   uf: str | None = None) -> DataFrame:
-    """Requested names -> matched index entries, with the first requested
-    name (list order) that matched each entry."""
-    spark = est.sparkSession
-    nf = _names_frame(spark, names)
-    matched = _codes_named(municipios, nf)
-    entries = index_entries(est, municipios, matched.select("municipio").distinct())
+def resolve_in_index(index: DataFrame, names: list[str], uf: str | None = None) -> DataFrame:
+    """Requested names -> matching entries of a city index (uf,
+    municipio_codigo, municipio, ...), with the first requested name (list
+    order) that matched each entry.  Works on the stored city index of a
+    snapshot, which is small, so no establishment is read."""
+    nf = _names_frame(index.sparkSession, names)
+    entries = index.select("uf", "municipio_codigo", "municipio",
+                           fold_query("municipio").alias("nome_fold"))
     if uf:
         entries = entries.filter(F.col("uf") == uf.strip().upper())
-    out = entries.join(matched.select(F.col("municipio").alias("municipio_codigo"), "pos", "nome"),
-                       "municipio_codigo", "inner")
+    out = entries.join(F.broadcast(nf), "nome_fold", "inner")
     return (out.groupBy("uf", "municipio_codigo", "municipio")
             .agg(F.min_by("nome", "pos").alias("nome_pedido")))
 
 
+def unresolved_in_index(index: DataFrame, names: list[str], uf: str | None = None) -> DataFrame:
+    """Distinct folded requested names matching no entry of a city index."""
+    nf = _names_frame(index.sparkSession, names)
+    hit = resolve_in_index(index, names, uf).select(fold_query("municipio").alias("nome_fold")).distinct()
+    return (nf.select("nome_fold").distinct().join(hit, "nome_fold", "left_anti")
+            .select(F.col("nome_fold").alias("nome")))
+
+
+def candidate_index(est: DataFrame, municipios: DataFrame, names: list[str]) -> DataFrame:
+    """Index entries of the establishments restricted to municipalities whose
+    folded name is requested (the big scan keeps only those codes, through a
+    broadcast of the few matching codes)."""
+    nf = _names_frame(est.sparkSession, names)
+    matched = _codes_named(municipios, nf).select("municipio").distinct()
+    return index_entries(est, municipios, matched)
+
+
+def resolve_cities(est: DataFrame, municipios: DataFrame, names: list[str],
+                   uf: str | None = None) -> DataFrame:
+    """Requested names -> matched index entries of the given establishment
+    rows, with the first requested name (list order) that matched each entry."""
+    return resolve_in_index(candidate_index(est, municipios, names), names, uf)
+
+
 def unresolved_cities(est: DataFrame, municipios: DataFrame, names: list[str],
                       uf: str | None = None) -> DataFrame:
     """Distinct folded requested names that match no city-index entry."""
-    spark = est.sparkSession
-    nf = _names_frame(spark, names)
-    resolved = resolve_cities(est, municipios, names, uf)
-    hit = resolved.select(fold_query("municipio").alias("nome_fold")).distinct()
-    return (nf.select("nome_fold").distinct().join(hit, "nome_fold", "left_anti")
-            .select(F.col("nome_fold").alias("nome")))
+    return unresolved_in_index(candidate_index(est, municipios, names), names, uf)
 
 
 def suggest_cities(index: DataFrame, terms: list[str], per_term: int = 8) -> DataFrame:

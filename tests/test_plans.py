@@ -154,3 +154,19 @@ def test_search_over_stored_table_matches_raw_search(spark, sf001, root):
         assert a.select(cols).collect() == b.select(cols).collect()
     with pytest.raises(S.SearchError):
         S.search_enriched(wide, t.municipios, t.cnaes, S.SearchFilter())
+
+
+def test_resolvers_on_stored_index_match_establishment_form(spark, sf001, root):
+    from cadastra.operators import search as S
+    from cadastra.operators.cityindex import city_index_of_wide
+    t = RegistryTables(spark, sf001)
+    target = f"{root}/snap"
+    build.build_wide(spark, t, build.newest_reference(t), target)
+    index = city_index_of_wide(build.read_wide(spark, target))
+    names = ["Tami", " sao bernaldo da vargem", "Nao Existe", ""]
+    for uf in (None, "sp"):
+        a = sorted(S.resolve_in_index(index, names, uf).collect())
+        b = sorted(S.resolve_cities(t.current(), t.municipios, names, uf).collect())
+        assert a == b
+        assert sorted(S.unresolved_in_index(index, names, uf).collect()) == \
+            sorted(S.unresolved_cities(t.current(), t.municipios, names, uf).collect())
