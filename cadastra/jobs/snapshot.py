@@ -31,7 +31,8 @@ def registry_refresh(spark: SparkSession, tables_dir: str,
                      thresholds: GateThresholds = SAMPLE_THRESHOLDS) -> DataFrame:
     """Full refresh of the newest publication into a new installation folder."""
     root = scratch_path(spark, "installation")
-    outcome = refresh.refresh(spark, RegistryTables(spark, tables_dir), root, thresholds)
+    t = RegistryTables(spark, tables_dir)
+    outcome = refresh.refresh(spark, t, root, thresholds, listing=t.table("publicacoes"))
     return outcome.summary
 
 

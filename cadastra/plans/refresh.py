@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cadastra.operators import cityindex
 from cadastra.operators.quality import GateThresholds
 from cadastra.plans import build, snapshots
+from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables
 
 RESULT_SCHEMA = ("referencia string, linhas long, linhas_todas long, municipios long, ufs long, "
@@ -49,12 +50,28 @@ def approval(wide: DataFrame, t: GateThresholds) -> DataFrame:
     return s.withColumn("aprovada", ok)
 
 
+class IncompletePublication(RuntimeError):
+    """The landing listing shows the publication lacks required archives."""
+
+
+def installable(listing: DataFrame, referencia: str) -> bool:
+    """True unless the listing has the publication's folder without its
+    required archives (a publication absent from the listing is not judged)."""
+    rows = (L.publication_completeness(listing).filter(F.col("referencia") == referencia)
+            .select("instalavel").collect())
+    return all(r.instalavel for r in rows)
+
+
 def refresh(spark: SparkSession, tables: RegistryTables, root: str,
             thresholds: GateThresholds = GateThresholds(), force: bool = False,
-            resume: bool = True) -> RefreshOutcome:
-    """Run the refresh for the newest publication into installation ``root``."""
+            resume: bool = True, listing: DataFrame | None = None) -> RefreshOutcome:
+    """Run the refresh for the newest publication into installation ``root``.
+    With ``listing`` (the landing listing), a publication whose folder lacks
+    establishment archives is refused before anything is built."""
     referencia = build.newest_reference(tables)
     before = snapshots.read_pointers(spark, root)
+    if referencia is not None and listing is not None and not installable(listing, referencia):
+        raise IncompletePublication(f"publication {referencia} has no establishment archives in the listing")
     if referencia is None or (referencia == before.atual and not force):
         empty = spark.createDataFrame([], RESULT_SCHEMA)
         return RefreshOutcome(referencia, True, empty, None)

@@ -63,3 +63,19 @@ def test_first_seen_restart_reports_nothing_twice(spark, sf001):
     handler(spark.read.parquet(f"{sf001}/estabelecimentos.parquet"), 0)
     again = firstseen.first_seen_reports(spark, state)
     assert normalise(again.collect()) == normalise(rep)
+
+
+def test_publication_processed_once_across_restarts(spark, sf001):
+    from cadastra.streaming import publications
+    state = tempfile.mkdtemp(prefix="cadastra-state-")
+    seen = []
+    for _ in range(2):
+        stream = table_stream(spark, sf001, "publicacoes")
+        publications.process_publications(stream, f"{state}/s", f"{state}/ck", on_publication=seen.append)
+    assert len(seen) == len(set(seen)) and "2026-07" in seen and "2026-13" not in seen
+    listing = spark.read.parquet(f"{sf001}/publicacoes.parquet")
+    forced = []
+    out = publications.force_reprocess(spark, listing, "2026-07", on_publication=forced.append).collect()
+    assert forced == ["2026-07"] and out[0].arquivos > 0
+    done = publications.processed(spark, f"{state}/s").collect()
+    assert sorted(r.referencia for r in done) == sorted(seen)
