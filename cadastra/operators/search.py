@@ -114,6 +114,7 @@ def index_entries(est: DataFrame, municipios: DataFrame, codes: DataFrame | None
 def _codes_named(municipios: DataFrame, names: DataFrame) -> DataFrame:
     m = municipios.select(F.col("codigo").alias("municipio"), F.col("descricao"),
                           fold_query("descricao").alias("nome_fold"))
+    # ``names`` holds the user's requested names: its size is the list's length
     return m.join(F.broadcast(names), "nome_fold", "inner")
 
 
@@ -127,7 +128,7 @@ def resolve_in_index(index: DataFrame, names: list[str], uf: str | None = None)
                            fold_query("municipio").alias("nome_fold"))
     if uf:
         entries = entries.filter(F.col("uf") == uf.strip().upper())
-    out = entries.join(F.broadcast(nf), "nome_fold", "inner")
+    out = entries.join(F.broadcast(nf), "nome_fold", "inner")  # the requested names
     return (out.groupBy("uf", "municipio_codigo", "municipio")
             .agg(F.min_by("nome", "pos").alias("nome_pedido")))
 
@@ -249,6 +250,7 @@ def suggest_activity_ratio(cnaes: DataFrame, term: str, per_word: int = 3,
     w = Window.partitionBy("q").orderBy(F.desc("ratio"), "palavra")
     chosen = (scored.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= per_word)
               .select("palavra").distinct())
+    # at most ``per_word`` words per query word
     hit = words.join(F.broadcast(chosen), "palavra", "left_semi").select("descricao").distinct()
     topn = hit.orderBy("descricao").limit(top)
     return topn.select("descricao", F.row_number().over(Window.orderBy("descricao")).cast("int").alias("ordem"))
@@ -306,7 +308,7 @@ def scope_establishments(est: DataFrame, municipios: DataFrame, cnaes: DataFrame
         codes = city_codes(municipios, names)
         if codes.isEmpty():
             raise SearchError("no city matches " + ", ".join(names))
-        out = out.join(F.broadcast(codes), "municipio", "left_semi")
+        out = out.join(broadcast_if_small(codes), "municipio", "left_semi")
     if f.cnae and f.cnae.strip():
         acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
         if acts.isEmpty():
@@ -364,7 +366,7 @@ def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f:
         codes = city_codes(municipios, names)
         if codes.isEmpty():
             raise SearchError("no city matches " + ", ".join(names))
-        out = out.join(F.broadcast(codes.select(F.col("municipio").alias("municipio_codigo"))),
+        out = out.join(broadcast_if_small(codes.select(F.col("municipio").alias("municipio_codigo"))),
                        "municipio_codigo", "left_semi")
     if f.cnae and f.cnae.strip():
         acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
