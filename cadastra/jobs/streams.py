@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra.session import scratch_path
-from cadastra.streaming import audit, firstseen, publications
+from cadastra.streaming import audit, backoff, firstseen, publications
 from cadastra.streaming.common import run_until_caught_up, table_stream
 
 
@@ -39,3 +39,11 @@ def publication_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = table_stream(spark, tables_dir, "publicacoes")
     publications.process_publications(stream, f"{base}/state", f"{base}/checkpoint")
     return publications.processed(spark, f"{base}/state")
+
+
+def login_backoff_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = 7200) -> DataFrame:
+    """Per-attempt failures and blocked flag computed by a stateful stream."""
+    base = scratch_path(spark, "stream-backoff")
+    backoff.run_backoff(table_stream(spark, tables_dir, "tentativas"), f"{base}/out", f"{base}/checkpoint",
+                        lateness_seconds)
+    return backoff.backoff_results(spark, f"{base}/out")

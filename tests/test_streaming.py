@@ -79,3 +79,28 @@ def test_publication_processed_once_across_restarts(spark, sf001):
     assert forced == ["2026-07"] and out[0].arquivos > 0
     done = publications.processed(spark, f"{state}/s").collect()
     assert sorted(r.referencia for r in done) == sorted(seen)
+
+
+def test_stateful_backoff_stream_equals_batch(spark, sf001):
+    import datetime as dt
+    import pyarrow.compute as pc
+    from cadastra.operators.events import backoff_per_attempt
+    from cadastra.streaming import backoff
+    cut = dt.datetime(2026, 4, 1)
+    stage = _staged(sf001, "tentativas", [lambda t: pc.less(t["quando"], cut),
+                                          lambda t: pc.greater_equal(t["quando"], cut)])
+    landing = tempfile.mkdtemp(prefix="cadastra-landing-")
+    base = tempfile.mkdtemp(prefix="cadastra-state-")
+
+    def run():
+        stream = spark.readStream.schema(spark.read.parquet(f"{sf001}/tentativas.parquet").schema) \
+            .option("pathGlobFilter", "tentativas-*.parquet").parquet(landing)
+        backoff.run_backoff(stream, f"{base}/out", f"{base}/ck")
+
+    _move_in(stage, 0, "tentativas", landing)
+    run()
+    _move_in(stage, 1, "tentativas", landing)
+    run()
+    got = backoff.backoff_results(spark, f"{base}/out").collect()
+    exp = backoff_per_attempt(spark.read.parquet(f"{sf001}/tentativas.parquet")).collect()
+    assert normalise(got) == normalise(exp)
