@@ -34,6 +34,32 @@ class RefreshOutcome:
     promotion: DataFrame | None
 
 
+def per_city(wide: DataFrame) -> DataFrame:
+    """One pass over the enriched table: rows and named-company rows per
+    (uf, municipality code), with the municipality name.  Small (one row per
+    municipality and state); both the city index and the approval figures
+    are derived from it."""
+    has_name = F.col("razao_social").isNotNull() & (F.col("razao_social") != "")
+    return wide.groupBy("uf", "municipio_codigo").agg(
+        F.min("municipio").alias("municipio"), F.min("municipio_norm").alias("municipio_norm"),
+        F.count(F.lit(1)).alias("linhas"), F.count_if(has_name).cast("long").alias("com_razao"))
+
+
+def approval_from_cities(cities: DataFrame, t: GateThresholds) -> DataFrame:
+    """Approval figures from :func:`per_city` (same result as :func:`approval`)."""
+    named = F.col("municipio").isNotNull() & (F.col("municipio") != "")
+    s = cities.agg(
+        F.sum("linhas").cast("long").alias("linhas_todas"),
+        F.coalesce(F.sum(F.when(named, F.col("linhas"))), F.lit(0)).cast("long").alias("linhas"),
+        F.count_if(named).cast("long").alias("municipios"),
+        F.count_distinct(F.when(named, F.col("uf"))).alias("ufs"),
+        F.countDistinct("uf").alias("ufs_todas"),
+        F.sum("com_razao").cast("long").alias("com_razao"))
+    ok = ((F.col("linhas_todas") >= t.min_rows) & (F.col("ufs_todas") >= t.min_states)
+          & (F.col("com_razao") * 100.0 >= F.col("linhas_todas") * t.min_named_percent))
+    return s.withColumn("aprovada", ok)
+
+
 def approval(wide: DataFrame, t: GateThresholds) -> DataFrame:
     """One row of approval figures of an enriched table."""
     named = F.col("municipio").isNotNull() & (F.col("municipio") != "")
@@ -78,10 +104,16 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
     target = snapshots.snapshot_path(root, referencia)
     build.build_wide(spark, tables, referencia, target, resume=resume)
     wide = build.read_wide(spark, target)
-    index = cityindex.city_index_of_wide(wide)
+    cities = per_city(wide)
+    cities.write.mode("overwrite").parquet(f"{target}/_por_municipio")
+    cities = spark.read.parquet(f"{target}/_por_municipio")
+    named = F.col("municipio").isNotNull() & (F.col("municipio") != "")
+    index = (cities.filter(named).select("uf", "municipio_codigo", "municipio", "municipio_norm",
+                                         F.col("linhas").alias("qtd_empresas"))
+             .orderBy("uf", "municipio", "municipio_codigo"))
     index.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/cidades")
     index = spark.read.parquet(f"{target}/cidades")
-    figures = approval(wide, thresholds).collect()[0]
+    figures = approval_from_cities(cities, thresholds).collect()[0]
     snapshots.write_metadata(cityindex.snapshot_metadata(index, F.lit(referencia)), root, referencia)
     promotion = snapshots.promote(spark, root, referencia, figures.aprovada, before)
     summary = spark.createDataFrame(
