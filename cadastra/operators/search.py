@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -374,3 +375,36 @@ def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f:
             raise SearchError(f"no activity matches {f.cnae!r}")
         out = out.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
     return out
+
+
+@dataclass
+class SearchResult:
+    """A search's matching rows, shared by its count and its pages.
+
+    The rows are persisted (memory, spilling to disk) on first use, so asking
+    for the count and then a page evaluates the search once.  ``unresolved``
+    lists requested city names that matched nothing.
+    """
+    rows: DataFrame
+    unresolved: DataFrame
+
+    def count(self) -> int:
+        return self.rows.count()
+
+    def page(self, limit: int = 300, offset: int = 0) -> DataFrame:
+        return page(self.rows, limit, offset)
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def search(est: DataFrame, empresas: DataFrame, simples: DataFrame, municipios: DataFrame,
+           cnaes: DataFrame, f: SearchFilter) -> SearchResult:
+    """Run a search; see :class:`SearchResult`."""
+    rows = search_rows(est, empresas, simples, municipios, cnaes, f).persist(StorageLevel.MEMORY_AND_DISK)
+    names = f.city_names()
+    if names:
+        missing = unresolved_cities(est, municipios, names, f.normalized_uf())
+    else:
+        missing = est.sparkSession.createDataFrame([], "nome string")
+    return SearchResult(rows, missing)

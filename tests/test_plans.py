@@ -170,3 +170,16 @@ def test_resolvers_on_stored_index_match_establishment_form(spark, sf001, root):
         assert a == b
         assert sorted(S.unresolved_in_index(index, names, uf).collect()) == \
             sorted(S.unresolved_cities(t.current(), t.municipios, names, uf).collect())
+
+
+def test_search_result_shares_rows_between_count_and_page(spark, sf001):
+    from cadastra.operators import search as S
+    t = RegistryTables(spark, sf001)
+    f = S.SearchFilter(cidades=["Tami", "Cidade Nenhuma"], com_telefone=True)
+    res = S.search(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, f)
+    n = res.count()
+    page = res.page(20, 5).collect()
+    assert n == S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, f).count()
+    assert [r.posicao for r in page] == list(range(6, 6 + len(page)))
+    assert [r.nome for r in res.unresolved.collect()] == ["CIDADE NENHUMA"]
+    res.release()
