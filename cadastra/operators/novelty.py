@@ -23,21 +23,30 @@ def with_id(df: DataFrame, name: str = "cnpj_numerico") -> DataFrame:
     return df.withColumn(name, establishment_id())
 
 
+# Novelty keys: the 14-character establishment id (a new branch of a known
+# company is new) or the company root (only a new company is new).
+ESTABLISHMENT_KEY = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+COMPANY_KEY = ("cnpj_basico",)
+
+
 def new_rows(current: DataFrame, previous: DataFrame,
-             max_broadcast_ids: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Current rows whose id occurs in no previous row (repeated rows kept).
+             max_broadcast_ids: int = BROADCAST_MAX_ROWS,
+             key: tuple[str, ...] = ESTABLISHMENT_KEY) -> DataFrame:
+    """Current rows whose key occurs in no previous row (repeated rows kept);
+    ``cnpj_numerico`` is added.  The key is the establishment id by default.
 
     When the (filtered) current side has few ids -- a search in one city --
     they are broadcast to filter the previous publication's ids map-side, so
     the previous publication is scanned (id column only) but not shuffled.
     Otherwise both sides are shuffled on the id for a sort-merge anti-join.
     """
-    cur = with_id(current)
-    prev_ids = previous.select(establishment_id().alias("cnpj_numerico"))
-    cur_ids = cur.select("cnpj_numerico").distinct()
+    k = F.concat(*[F.col(c) for c in key])
+    cur = with_id(current).withColumn("_chave", k)
+    prev_ids = previous.select(k.alias("_chave"))
+    cur_ids = cur.select("_chave").distinct()
     if bounded_rows(cur_ids, max_broadcast_ids) <= max_broadcast_ids:
-        prev_ids = prev_ids.join(F.broadcast(cur_ids), "cnpj_numerico", "left_semi")
-    return cur.join(prev_ids, "cnpj_numerico", "left_anti")
+        prev_ids = prev_ids.join(F.broadcast(cur_ids), "_chave", "left_semi")
+    return cur.join(prev_ids, "_chave", "left_anti").drop("_chave")
 
 
 def approximate_new_rows(current: DataFrame, today: _dt.date, days: int = 180) -> DataFrame:

@@ -183,3 +183,15 @@ def test_search_result_shares_rows_between_count_and_page(spark, sf001):
     assert [r.posicao for r in page] == list(range(6, 6 + len(page)))
     assert [r.nome for r in res.unresolved.collect()] == ["CIDADE NENHUMA"]
     res.release()
+
+
+def test_novelty_by_company_root_is_stricter(spark, sf001):
+    from cadastra.operators import novelty as N
+    t = RegistryTables(spark, sf001)
+    by_id = N.new_rows(t.current(), t.previous())
+    by_root = N.new_rows(t.current(), t.previous(), key=N.COMPANY_KEY)
+    ids = {r.cnpj_numerico for r in by_id.select("cnpj_numerico").collect()}
+    roots = {r.cnpj_numerico for r in by_root.select("cnpj_numerico").collect()}
+    assert roots <= ids and len(roots) < len(ids)
+    prev_roots = {r.cnpj_basico for r in t.previous().select("cnpj_basico").distinct().collect()}
+    assert all(r[:8] not in prev_roots for r in roots)
