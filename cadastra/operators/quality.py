@@ -69,11 +69,12 @@ def row_conservation(raw: DataFrame, empresas: DataFrame, simples: DataFrame,
     """
     emp = rows_per_root(empresas, "_ne")
     tax = rows_per_root(simples, "_ns")
-    expected = (raw.select("cnpj_basico", "uf").join(emp, "cnpj_basico", "left")
-                .join(tax, "cnpj_basico", "left")
+    # one row per (root, state) before the join: a chain's branches travel as a count
+    per_root = raw.groupBy("cnpj_basico", "uf").agg(F.count(F.lit(1)).alias("_nr"))
+    expected = (per_root.join(emp, "cnpj_basico", "left").join(tax, "cnpj_basico", "left")
                 .groupBy("uf")
-                .agg(F.count(F.lit(1)).alias("brutas"),
-                     F.sum(F.greatest(F.coalesce("_ne", F.lit(1)), F.lit(1))
+                .agg(F.sum("_nr").cast("long").alias("brutas"),
+                     F.sum(F.col("_nr") * F.greatest(F.coalesce("_ne", F.lit(1)), F.lit(1))
                            * F.greatest(F.coalesce("_ns", F.lit(1)), F.lit(1))).cast("long").alias("esperadas")))
     got = enriched.groupBy("uf").agg(F.count(F.lit(1)).alias("enriquecidas"))
     return (expected.join(got, "uf", "left")
