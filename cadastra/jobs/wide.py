@@ -145,5 +145,7 @@ def snapshot_gate(spark: SparkSession, tables_dir: str,
     raw = t.current().select("cnpj_basico", "uf").withColumn("_row", F.monotonically_increasing_id())
     wide = join_company_and_tax(raw, company_side(t.empresas).select("cnpj_basico", "razao_social"),
                                 t.simples.select("cnpj_basico"))
-    dups = dimension_duplicate_keys(spark, tables_dir)
+    dups = quality.repeated_keys({
+        "empresas": (t.empresas, "cnpj_basico"), "simples": (t.simples, "cnpj_basico"),
+        "municipios": (t.municipios, "codigo"), "cnaes": (t.cnaes, "codigo")})
     return quality.gate_checks(wide, raw, wide, dups, thresholds)

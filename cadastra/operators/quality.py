@@ -33,6 +33,18 @@ class GateFailed(RuntimeError):
         super().__init__("quality gate failed:\n  - " + "\n  - ".join(lines))
 
 
+def repeated_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(tabela, chave, linhas) for keys occurring more than once -- one
+    partial aggregation per table, enough for the gate's counts."""
+    parts = [df.groupBy(F.col(key).alias("chave")).agg(F.count(F.lit(1)).alias("linhas"))
+             .filter(F.col("linhas") > 1).select(F.lit(label).alias("tabela"), "chave", "linhas")
+             for label, (df, key) in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Keys occurring more than once in each join table.
 
@@ -90,7 +102,7 @@ def gate_checks(wide: DataFrame, raw_rows: DataFrame, reached_rows: DataFrame,
     * ``wide`` -- enriched rows (``uf``, ``razao_social``);
     * ``raw_rows`` -- raw current rows with a unique ``_row`` id;
     * ``reached_rows`` -- ``_row`` ids present in the enriched output;
-    * ``dup_counts`` -- output of :func:`duplicate_keys`.
+    * ``dup_counts`` -- output of :func:`repeated_keys` (or :func:`duplicate_keys`).
     """
     t = thresholds
     stats = wide.agg(
