@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cadastra.operators.events import FAILURE_THRESHOLD, MAX_WAIT_SECONDS, WINDOW_SECONDS
+from cadastra.operators.events import FAILURE_THRESHOLD, MAX_WAIT_SECONDS, WINDOW_SECONDS, epoch_seconds
 from cadastra.streaming.common import latest_per_key, run_until_caught_up, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +33,7 @@ RESULT_SCHEMA = "id long, falhas long, bloqueada boolean"
 def key_rows(attempts: DataFrame) -> DataFrame:
     """One row per attempt and key kind: (kind, key, id, second, failure?)."""
     base = attempts.select("id", F.trim("usuario").alias("u"), "ip", "sucesso",
-                           F.floor(F.unix_micros(F.col("quando").cast("timestamp")) / 1_000_000)
-                           .cast("long").alias("s"))
+                           epoch_seconds(F.col("quando")).cast("long").alias("s"))
     has_ip = F.col("ip") != ""
     keys = F.array(
         F.struct(F.lit("u").alias("kind"), F.col("u").alias("key")),
