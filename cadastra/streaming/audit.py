@@ -12,26 +12,40 @@ from pyspark.sql import functions as F
 
 from cadastra.streaming.common import latest_per_key, run_until_caught_up, write_batch
 
-AUDIT_SCHEMA = "tipo string, inicio timestamp, fim timestamp, n long"
-THROTTLE_SCHEMA = "chave_tipo string, chave string, inicio timestamp, fim timestamp, falhas long"
+AUDIT_SCHEMA = "tipo string, inicio timestamp_ntz, fim timestamp_ntz, n long"
+THROTTLE_SCHEMA = "chave_tipo string, chave string, inicio timestamp_ntz, fim timestamp_ntz, falhas long"
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def instant(wall_clock_utc):
+    """UTC wall-clock time (``timestamp_ntz``) as an instant (``timestamp``),
+    whatever the session time zone; watermarks need instants."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock_utc.cast("timestamp_ntz")))
+
+
+def wall_clock(ts):
+    """An instant back to UTC wall-clock time (``timestamp_ntz``)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
 def audit_window_counts(events: DataFrame, watermark: str = "3 days", length: str = "24 hours",
                         slide: str = "1 hour") -> DataFrame:
     """Events per type in sliding windows (streaming or batch input)."""
-    ev = events.withColumn("quando", F.col("quando").cast("timestamp"))
+    ev = events.withColumn("quando", instant(F.col("quando")))
     w = F.window("quando", length, slide)
     dedup = ev.withWatermark("quando", watermark).dropDuplicatesWithinWatermark(["id"]) \
         if ev.isStreaming else ev.dropDuplicates(["id"])
     return (dedup.groupBy(w.alias("w"), "tipo").agg(F.count(F.lit(1)).alias("n"))
-            .select("tipo", F.col("w.start").alias("inicio"), F.col("w.end").alias("fim"), "n"))
+            .select("tipo", wall_clock(F.col("w.start")).alias("inicio"), wall_clock(F.col("w.end")).alias("fim"), "n"))
 
 
 def failure_window_counts(attempts: DataFrame, watermark: str = "2 hours", length: str = "1 hour",
                           slide: str = "1 minute", threshold: int = 5) -> DataFrame:
     """Failed logins per trimmed user and per address in sliding windows,
     keeping windows with at least ``threshold`` failures."""
-    a = attempts.withColumn("quando", F.col("quando").cast("timestamp"))
+    a = attempts.withColumn("quando", instant(F.col("quando")))
     if a.isStreaming:
         a = a.withWatermark("quando", watermark)
     keys = F.array(
@@ -44,8 +58,8 @@ def failure_window_counts(attempts: DataFrame, watermark: str = "2 hours", lengt
     w = F.window("quando", length, slide)
     return (fails.groupBy("chave_tipo", "chave", w.alias("w")).agg(F.count(F.lit(1)).alias("falhas"))
             .filter(F.col("falhas") >= threshold)
-            .select("chave_tipo", "chave", F.col("w.start").alias("inicio"), F.col("w.end").alias("fim"),
-                    "falhas"))
+            .select("chave_tipo", "chave", wall_clock(F.col("w.start")).alias("inicio"),
+                    wall_clock(F.col("w.end")).alias("fim"), "falhas"))
 
 
 def run_counts(counts: DataFrame, out: str, checkpoint: str) -> None:
