@@ -9,7 +9,9 @@ A run reads the newest seen-set version, reports the matching roots absent
 from it (nothing on a search's first run, whose matches form its baseline),
 appends them to the log and writes the union as the next version.  Earlier
 versions and log rows are never rewritten; readers use the newest version,
-which becomes visible only once its write job commits.
+which becomes visible only once its write job commits.  Log rows carry the
+seen-set version they lead to, so a run that stopped after logging but
+before writing its version does not log the same roots again when rerun.
 """
 
 from __future__ import annotations
@@ -43,23 +45,33 @@ def run_monitor(spark: SparkSession, root: str, matching: DataFrame, search_id:
     # write does not read the files it is replacing
     seen = seen.checkpoint()
     first_run = seen.filter(F.col("id_busca") == search_id).isEmpty()
+    already = _logged(spark, root).filter((F.col("versao") == version + 1) & (F.col("id_busca") == search_id))
     if first_run:
         reported = spark.createDataFrame([], "id_busca string, cnpj_basico string, detectado_em date")
+    elif not already.isEmpty():
+        reported = already.drop("versao")
     else:
-        reported = N.unseen_roots(seen, matching, search_id)
-        reported = reported.checkpoint()
-        reported.write.mode("append").partitionBy("detectado_em").parquet(f"{root}/log")
+        reported = N.unseen_roots(seen, matching, search_id).checkpoint()
+        (reported.withColumn("versao", F.lit(version + 1).cast("long"))
+         .write.mode("append").partitionBy("detectado_em").parquet(f"{root}/log"))
     new_seen = seen.unionByName(N.found_roots(matching, search_id)).distinct()
     (new_seen.withColumn("version", F.lit(version + 1).cast("long"))
      .write.mode("errorifexists").parquet(f"{root}/seen/version={version + 1:08d}"))
     return reported
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    schema = "id_busca string, cnpj_basico string, detectado_em date"
+LOG_SCHEMA = "id_busca string, cnpj_basico string, versao long, detectado_em date"
+
+
+def _logged(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/log"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/log")
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The detection log: (id_busca, cnpj_basico, detectado_em)."""
+    return _logged(spark, root).select("id_busca", "cnpj_basico", "detectado_em")
 
 
 def write_seen_version(spark: SparkSession, root: str, seen: DataFrame) -> int:

@@ -195,3 +195,21 @@ def test_novelty_by_company_root_is_stricter(spark, sf001):
     assert roots <= ids and len(roots) < len(ids)
     prev_roots = {r.cnpj_basico for r in t.previous().select("cnpj_basico").distinct().collect()}
     assert all(r[:8] not in prev_roots for r in roots)
+
+
+def test_monitor_rerun_after_stop_logs_once(spark, sf001, root):
+    from cadastra.plans import monitor
+    t = RegistryTables(spark, sf001)
+    cur = t.current().filter((F.col("uf") == "SP") & (F.col("situacao_cadastral") == "02"))
+    base = cur.filter(F.col("cnpj_basico") < "00500000")
+    monitor.run_monitor(spark, root, base, "busca_teste")
+    first = {r.cnpj_basico for r in monitor.run_monitor(spark, root, cur, "busca_teste").collect()}
+    # a stop after logging, before the seen-set version was written: a copy
+    # of the state without its newest seen-set version
+    import shutil
+    last = sorted(p.name for p in (Path(root) / "seen").iterdir() if p.name.startswith("version="))[-1]
+    copy = root + "-copy"
+    shutil.copytree(root, copy, ignore=lambda d, names: [n for n in names if n == last])
+    again = {r.cnpj_basico for r in monitor.run_monitor(spark, copy, cur, "busca_teste").collect()}
+    assert again == first
+    assert monitor.read_log(spark, copy).count() == len(first)
