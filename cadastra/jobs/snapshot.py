@@ -44,7 +44,7 @@ def write_wide_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.read_wide(spark, target)
 
 
-def resume_consolidation(spark: SparkSession, tables_dir: str, states_per_batch: int = 4) -> DataFrame:
+def resume_consolidation(spark: SparkSession, tables_dir: str, states_per_batch: int = 14) -> DataFrame:
     """Build the enriched table in bounded runs: the first run stops after one
     batch of states, the second resumes and finishes; rows per state are
     read back from storage."""
