@@ -82,7 +82,7 @@ class IncompletePublication(RuntimeError):
 
 def installable(listing: DataFrame, referencia: str) -> bool:
     """True unless the listing has the publication's folder without its
-    required archives (a publication absent from the listing is not judged)."""
+    required archives (a publication absent from the listing is not checked)."""
     rows = (L.publication_completeness(listing).filter(F.col("referencia") == referencia)
             .select("instalavel").collect())
     return all(r.instalavel for r in rows)
