@@ -10,6 +10,7 @@ enriched table.  Unresolvable input raises :class:`SearchError` carrying
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 from dataclasses import dataclass, field
 
@@ -341,14 +342,44 @@ def page(rows: DataFrame, limit: int = 300, offset: int = 0) -> DataFrame:
     return top.withColumn("posicao", (F.row_number().over(w) + F.lit(offset)).cast("long"))
 
 
-def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f: SearchFilter) -> DataFrame:
+def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f: SearchFilter,
+                    index: DataFrame | None = None) -> DataFrame:
     """The same search over a stored enriched table (partitioned by ``uf``):
     the state filter prunes partitions, city and activity codes become
-    broadcast semi-joins, and no join with the company tables is needed."""
+    broadcast semi-joins, and no join with the company tables is needed.
+
+    With the snapshot's city ``index``, requested cities are first resolved
+    to their (state, code) pairs -- a handful of rows -- and applied as
+    literal filters, so only the states holding those cities are read and
+    row groups of other municipalities are skipped (files are sorted by
+    municipality)."""
     names = f.city_names()
     uf = f.normalized_uf()
     if not names and not uf:
         raise SearchError("a city or a state is required")
+    if names and index is not None:
+        pairs = resolve_in_index(index, names, uf).select("uf", "municipio_codigo").collect()
+        if not pairs:
+            raise SearchError("no city matches " + ", ".join(names),
+                              [r.municipio for r in suggest_cities(index, names).collect()])
+        scoped = wide.filter(F.col("uf").isin(sorted({p.uf for p in pairs}))
+                             & F.col("municipio_codigo").isin(sorted({p.municipio_codigo for p in pairs})))
+        return _enriched_filters(scoped, cnaes, dataclasses.replace(f, cidades=[], uf=uf))
+    return _enriched_filters(_cities_semi_join(wide, municipios, names), cnaes, f)
+
+
+def _cities_semi_join(wide: DataFrame, municipios: DataFrame, names: list[str]) -> DataFrame:
+    if not names:
+        return wide
+    codes = city_codes(municipios, names)
+    if codes.isEmpty():
+        raise SearchError("no city matches " + ", ".join(names))
+    return wide.join(broadcast_if_small(codes.select(F.col("municipio").alias("municipio_codigo"))),
+                     "municipio_codigo", "left_semi")
+
+
+def _enriched_filters(wide: DataFrame, cnaes: DataFrame, f: SearchFilter) -> DataFrame:
+    uf = f.normalized_uf()
     cond = F.lit(True)
     if uf:
         cond = cond & (F.col("uf") == uf)
@@ -363,12 +394,6 @@ def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f:
     if f.apenas_matriz:
         cond = cond & (F.col("matriz_filial") == "1")
     out = wide.filter(cond & enriched_predicate(f))
-    if names:
-        codes = city_codes(municipios, names)
-        if codes.isEmpty():
-            raise SearchError("no city matches " + ", ".join(names))
-        out = out.join(broadcast_if_small(codes.select(F.col("municipio").alias("municipio_codigo"))),
-                       "municipio_codigo", "left_semi")
     if f.cnae and f.cnae.strip():
         acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
         if acts.isEmpty():

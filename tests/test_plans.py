@@ -147,11 +147,19 @@ def test_search_over_stored_table_matches_raw_search(spark, sf001, root):
                S.SearchFilter(cidades=["sao bernaldo da vargem", "Tami"], com_email=True),
                S.SearchFilter(uf="rs", bairro="jardim", apenas_simples=True, cnae="comercio"),
                S.SearchFilter(uf="MG", apenas_ativas=False, portes=["01", "03"], capital_min=1000.0)]
+    from cadastra.operators.cityindex import city_index_of_wide
+    index = city_index_of_wide(wide)
     for f in filters:
-        a = S.page(S.search_enriched(wide, t.municipios, t.cnaes, f), 50, 10)
         b = S.page(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, f), 50, 10)
         cols = ["posicao", "cnpj_numerico", "razao_social", "uf"]
-        assert a.select(cols).collect() == b.select(cols).collect()
+        for idx in (None, index):
+            a = S.page(S.search_enriched(wide, t.municipios, t.cnaes, f, index=idx), 50, 10)
+            assert a.select(cols).collect() == b.select(cols).collect()
+    # with the index, a city search reads only the states holding the city
+    plan = S.search_enriched(wide, t.municipios, t.cnaes, S.SearchFilter(cidades=["Tami"]), index=index) \
+        ._jdf.queryExecution().executedPlan().toString()
+    part = plan[plan.index("PartitionFilters:"):].split("]", 1)[0]
+    assert "= RS" in part or "IN (RS)" in part
     with pytest.raises(S.SearchError):
         S.search_enriched(wide, t.municipios, t.cnaes, S.SearchFilter())
 
