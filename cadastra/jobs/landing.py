@@ -9,10 +9,12 @@ from cadastra.sources.tables import RegistryTables
 
 
 def relevant_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing-listing files whose name starts with a registry archive prefix."""
     return L.relevant_files(RegistryTables(spark, tables_dir).table("publicacoes"))
 
 
 def publication_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publication to install: loose root archives, else the newest month folder with archives."""
     return L.select_publication(RegistryTables(spark, tables_dir).table("publicacoes"))
 
 

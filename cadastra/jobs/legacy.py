@@ -14,15 +14,18 @@ SCRUBBED_FIELDS = ["nome_fantasia", "logradouro", "complemento", "bairro", "emai
 
 
 def legacy_id_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct establishment id, punctuated only when it is exactly 14 digits."""
     return L.legacy_ids(RegistryTables(spark, tables_dir).estabelecimentos)
 
 
 def legacy_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composed 'street, number - complement' address of each current establishment."""
     return RegistryTables(spark, tables_dir).current().select(
         establishment_id().alias("cnpj_numerico"), address().alias("endereco"))
 
 
 def tax_flags_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per root: tax rows read as yes / no for each option under tolerant flag reading."""
     return L.tax_flags_per_root(RegistryTables(spark, tables_dir).simples)
 
 
@@ -30,6 +33,7 @@ def legacy_search(spark: SparkSession, tables_dir: str, cidade: str = "Sao Berna
                   uf: str | None = "sp", bairro: str | None = None, apenas_ativas: bool = True,
                   cnae: str | None = None, apenas_simples: bool = False,
                   apenas_mei: bool = False) -> DataFrame:
+    """First-generation search: one row per establishment id with punctuated id, name and Sim/Nao flags."""
     t = RegistryTables(spark, tables_dir)
     return L.legacy_search(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, cidade, uf, bairro,
                            apenas_ativas, cnae, apenas_simples, apenas_mei)

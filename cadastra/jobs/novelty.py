@@ -24,6 +24,7 @@ DEFAULT_TODAY = _dt.date(2026, 7, 10)
 
 
 def standard_filter(df: DataFrame, uf: str = DEFAULT_UF) -> DataFrame:
+    """Active rows of one state (the usual monitor and novelty filter)."""
     return df.filter((F.col("uf") == uf) & (F.col("situacao_cadastral") == ACTIVE_STATUS))
 
 
@@ -49,6 +50,7 @@ def new_since_previous(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_U
 
 
 def new_since_previous_count(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_UF) -> DataFrame:
+    """Number of enriched current rows under the filter whose id is absent from the previous publication."""
     t = RegistryTables(spark, tables_dir)
     new = N.new_rows(standard_filter(t.current(), uf), t.previous())
     rows = join_company_and_tax(new.select("cnpj_basico"), t.empresas.select("cnpj_basico"),
@@ -77,6 +79,7 @@ def new_or_approximate(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_U
 
 
 def new_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New establishments since the previous publication per state and municipality."""
     t = RegistryTables(spark, tables_dir)
     new = N.new_rows(t.current(), t.previous())
     agg = new.groupBy("uf", "municipio").agg(
@@ -88,6 +91,7 @@ def new_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New active establishments since the previous publication per primary activity."""
     t = RegistryTables(spark, tables_dir)
     new = N.new_rows(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.previous())
     agg = new.groupBy("cnae_principal").agg(F.count(F.lit(1)).alias("novas"))
@@ -97,6 +101,7 @@ def new_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def moved_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments whose (state, municipality) set differs between the two publications."""
     t = RegistryTables(spark, tables_dir)
     return N.moved(t.current(), t.previous())
 
@@ -134,5 +139,6 @@ def seen_set_union(spark: SparkSession, tables_dir: str, search_id: str = DEFAUL
 
 
 def root_of_formatted_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seen-set keys normalised to 8-character company roots."""
     v = RegistryTables(spark, tables_dir).table("vistos").select("id_busca", "chave").distinct()
     return v.withColumn("raiz", root_of_key("chave"))

@@ -13,21 +13,25 @@ DEFAULT_STATES = [" ac", "rr ", "Sp", "XX"]
 
 
 def activity_counts_by_uf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active current establishments and distinct roots per state and primary activity."""
     t = RegistryTables(spark, tables_dir)
     return R.activity_counts_by_uf(t.current(), t.cnaes)
 
 
 def branches_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company root: establishments, active ones, states, head office present, company name."""
     t = RegistryTables(spark, tables_dir)
     return R.branches_per_company(t.current(), t.empresas)
 
 
 def contactable_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active establishments per municipality with phone, e-mail or both."""
     t = RegistryTables(spark, tables_dir)
     return R.contactable_by_city(t.current(), t.municipios)
 
 
 def company_size_by_uf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows per state and size label with Simples/MEI counts and capital sum."""
     t = RegistryTables(spark, tables_dir)
     rows = join_company_and_tax(t.current().select("cnpj_basico", "uf"),
                                 t.empresas.select("cnpj_basico", "porte_empresa", "capital_social"),
@@ -36,11 +40,13 @@ def company_size_by_uf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rows_per_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per source archive with its share of the table and publication (unsplittable skew)."""
     t = RegistryTables(spark, tables_dir)
     return R.rows_per_archive(t.estabelecimentos, t.empresas)
 
 
 def geographic_subset_import(spark: SparkSession, tables_dir: str,
                              states: list[str] | None = None) -> DataFrame:
+    """Current rows and distinct roots of selected states (trimmed, upper-cased)."""
     t = RegistryTables(spark, tables_dir)
     return R.geographic_subset(t.current(), states if states is not None else DEFAULT_STATES)

@@ -19,6 +19,7 @@ DEFAULT_ACTIVITY = "comercio"
 
 
 def default_filter(**overrides) -> S.SearchFilter:
+    """A search filter on the default state, with overrides."""
     f = S.SearchFilter(uf=DEFAULT_UF)
     for k, v in overrides.items():
         setattr(f, k, v)
@@ -61,6 +62,7 @@ def search_by_activity(spark: SparkSession, tables_dir: str, term: str = DEFAULT
 
 def resolve_cities(spark: SparkSession, tables_dir: str, names: list[str] | None = None,
                    uf: str | None = None) -> DataFrame:
+    """Requested city names resolved to (state, code) entries of the current city index."""
     t = RegistryTables(spark, tables_dir)
     names = names if names is not None else [DEFAULT_CITY, "tami", "Marido", "Cidade Inexistente"]
     return S.resolve_cities(t.current(), t.municipios, names, uf)
@@ -68,30 +70,36 @@ def resolve_cities(spark: SparkSession, tables_dir: str, names: list[str] | None
 
 def unresolved_cities(spark: SparkSession, tables_dir: str, names: list[str] | None = None,
                       uf: str | None = None) -> DataFrame:
+    """Requested city names that match no entry of the current city index."""
     t = RegistryTables(spark, tables_dir)
     names = names if names is not None else [DEFAULT_CITY, "tami", " cidade inexistente ", "Sao Nada", ""]
     return S.unresolved_cities(t.current(), t.municipios, names, uf)
 
 
 def suggest_cities(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Up to eight index entries per term whose folded name contains it."""
     t = RegistryTables(spark, tables_dir)
     terms = terms if terms is not None else ["sao", "serra d'", "vargem", "zzz", " "]
     return S.suggest_cities(S.index_entries(t.current(), t.municipios), terms)
 
 
 def resolve_activity_prefix(spark: SparkSession, tables_dir: str, term: str = "47.1") -> DataFrame:
+    """Activity codes starting with a numeric term (punctuation removed)."""
     return S.resolve_activity_prefix(RegistryTables(spark, tables_dir).cnaes, term)
 
 
 def resolve_activity_keyword(spark: SparkSession, tables_dir: str, keyword: str = "Comércio de") -> DataFrame:
+    """Activity codes whose folded description contains a folded keyword."""
     return S.resolve_activity_keyword(RegistryTables(spark, tables_dir).cnaes, keyword)
 
 
 def suggest_activity_jaro(spark: SparkSession, tables_dir: str, term: str = "comercoi de vidors") -> DataFrame:
+    """Best eight descriptions holding a word close to a query word (Jaro-Winkler)."""
     return S.suggest_activity_jaro(RegistryTables(spark, tables_dir).cnaes, term)
 
 
 def suggest_activity_ratio(spark: SparkSession, tables_dir: str, term: str = "comercoi de vidors") -> DataFrame:
+    """Descriptions holding one of the words most similar to each query word (matching-blocks ratio)."""
     return S.suggest_activity_ratio(RegistryTables(spark, tables_dir).cnaes, term)
 
 

@@ -14,6 +14,7 @@ from cadastra.streaming.common import run_until_caught_up, table_stream
 
 
 def audit_window_stream(spark: SparkSession, tables_dir: str, watermark: str = "3 days") -> DataFrame:
+    """Streaming events per type in sliding 24-hour windows, restartable from its checkpoint."""
     base = scratch_path(spark, "stream-audit")
     counts = audit.audit_window_counts(table_stream(spark, tables_dir, "eventos"), watermark)
     audit.run_counts(counts, f"{base}/out", f"{base}/checkpoint")
@@ -21,6 +22,7 @@ def audit_window_stream(spark: SparkSession, tables_dir: str, watermark: str = "
 
 
 def throttle_stream(spark: SparkSession, tables_dir: str, watermark: str = "2 hours") -> DataFrame:
+    """Streaming failed logins per user and address in sliding one-hour windows, five or more."""
     base = scratch_path(spark, "stream-throttle")
     counts = audit.failure_window_counts(table_stream(spark, tables_dir, "tentativas"), watermark)
     audit.run_counts(counts, f"{base}/out", f"{base}/checkpoint")
@@ -28,6 +30,7 @@ def throttle_stream(spark: SparkSession, tables_dir: str, watermark: str = "2 ho
 
 
 def first_seen_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming first-seen establishment ids per publication after the baseline one."""
     base = scratch_path(spark, "stream-first-seen")
     stream = table_stream(spark, tables_dir, "estabelecimentos")
     run_until_caught_up(stream, firstseen.first_seen_handler(f"{base}/state"), f"{base}/checkpoint", "append")
@@ -35,6 +38,7 @@ def first_seen_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publication_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed publication processed once as the listing is streamed."""
     base = scratch_path(spark, "stream-publications")
     stream = table_stream(spark, tables_dir, "publicacoes")
     publications.process_publications(stream, f"{base}/state", f"{base}/checkpoint")
