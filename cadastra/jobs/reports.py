@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadastra.functions.registry import size_label
 from cadastra.operators import reports as R
@@ -33,7 +34,9 @@ def contactable_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_size_by_uf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows per state and size label with Simples/MEI counts and capital sum."""
     t = RegistryTables(spark, tables_dir)
-    rows = join_company_and_tax(t.current().select("cnpj_basico", "uf"),
+    # establishments collapse to one row per (root, state) carrying their count
+    per_root = t.current().groupBy("cnpj_basico", "uf").agg(F.count(F.lit(1)).alias("peso"))
+    rows = join_company_and_tax(per_root,
                                 t.empresas.select("cnpj_basico", "porte_empresa", "capital_social"),
                                 t.simples.select("cnpj_basico", "opcao_simples", "opcao_mei"))
     return R.company_size_by_uf(rows.withColumn("porte_desc", size_label()))

@@ -59,12 +59,14 @@ def contactable_by_city(current: DataFrame, municipios: DataFrame) -> DataFrame:
 
 
 def company_size_by_uf(enriched: DataFrame) -> DataFrame:
-    """``enriched`` carries uf, porte_desc, opcao flags and raw capital text."""
+    """``enriched`` carries uf, porte_desc, opcao flags and raw capital text,
+    and optionally ``peso``: how many enriched rows each row stands for."""
+    w = F.col("peso") if "peso" in enriched.columns else F.lit(1)
     return enriched.groupBy("uf", "porte_desc").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_if(F.col("opcao_simples") == "S").cast("long").alias("simples"),
-        F.count_if(F.col("opcao_mei") == "S").cast("long").alias("mei"),
-        F.coalesce(F.sum(parse_capital("capital_social")), F.lit(0.0)).alias("capital_total"))
+        F.sum(w).cast("long").alias("linhas"),
+        F.sum(F.when(F.col("opcao_simples") == "S", w).otherwise(0)).cast("long").alias("simples"),
+        F.sum(F.when(F.col("opcao_mei") == "S", w).otherwise(0)).cast("long").alias("mei"),
+        F.coalesce(F.sum(parse_capital("capital_social") * w), F.lit(0.0)).alias("capital_total"))
 
 
 def rows_per_archive(est: DataFrame, empresas: DataFrame) -> DataFrame:
