@@ -81,7 +81,7 @@ def new_or_approximate(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_U
 def new_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New establishments since the previous publication per state and municipality."""
     t = RegistryTables(spark, tables_dir)
-    new = N.new_rows(t.current(), t.previous())
+    new = N.new_rows(t.current(), t.previous(), prefilter=False)
     agg = new.groupBy("uf", "municipio").agg(
         F.count(F.lit(1)).alias("novas"),
         F.count_if(F.col("situacao_cadastral") == ACTIVE_STATUS).cast("long").alias("ativas"))
@@ -93,7 +93,8 @@ def new_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New active establishments since the previous publication per primary activity."""
     t = RegistryTables(spark, tables_dir)
-    new = N.new_rows(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.previous())
+    new = N.new_rows(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.previous(),
+                     prefilter=False)
     agg = new.groupBy("cnae_principal").agg(F.count(F.lit(1)).alias("novas"))
     names = broadcast_if_small(t.cnaes.select(F.col("codigo").alias("cnae_principal"),
                                               F.col("descricao").alias("cnae_descricao")))

@@ -31,7 +31,7 @@ COMPANY_KEY = ("cnpj_basico",)
 
 def new_rows(current: DataFrame, previous: DataFrame,
              max_broadcast_ids: int = BROADCAST_MAX_ROWS,
-             key: tuple[str, ...] = ESTABLISHMENT_KEY) -> DataFrame:
+             key: tuple[str, ...] = ESTABLISHMENT_KEY, prefilter: bool = True) -> DataFrame:
     """Current rows whose key occurs in no previous row (repeated rows kept);
     ``cnpj_numerico`` is added.  The key is the establishment id by default.
 
@@ -39,13 +39,14 @@ def new_rows(current: DataFrame, previous: DataFrame,
     they are broadcast to filter the previous publication's ids map-side, so
     the previous publication is scanned (id column only) but not shuffled.
     Otherwise both sides are shuffled on the id for a sort-merge anti-join.
+    Pass ``prefilter=False`` when ``current`` is a whole publication: the
+    size check (an early-stopping count) would be wasted.
     """
     k = F.concat(*[F.col(c) for c in key])
     cur = with_id(current).withColumn("_chave", k)
     prev_ids = previous.select(k.alias("_chave"))
-    cur_ids = cur.select("_chave").distinct()
-    if bounded_rows(cur_ids, max_broadcast_ids) <= max_broadcast_ids:
-        prev_ids = prev_ids.join(F.broadcast(cur_ids), "_chave", "left_semi")
+    if prefilter and bounded_rows(cur.select("_chave"), max_broadcast_ids) <= max_broadcast_ids:
+        prev_ids = prev_ids.join(F.broadcast(cur.select("_chave").distinct()), "_chave", "left_semi")
     return cur.join(prev_ids, "_chave", "left_anti").drop("_chave")
 
 
