@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators import novelty as N
-from cadastra.session import path_exists
+from cadastra.session import checkpointed, path_exists
 
 SEEN_SCHEMA = "id_busca string, chave string"
 
@@ -43,7 +43,7 @@ def run_monitor(spark: SparkSession, root: str, matching: DataFrame, search_id:
     seen, version = latest_seen(spark, root, initial_seen)
     # the new version is written from the old one: cut lineage first so the
     # write does not read the files it is replacing
-    seen = seen.checkpoint()
+    seen = checkpointed(seen)
     first_run = seen.filter(F.col("id_busca") == search_id).isEmpty()
     already = _logged(spark, root).filter((F.col("versao") == version + 1) & (F.col("id_busca") == search_id))
     if first_run:
@@ -51,7 +51,7 @@ def run_monitor(spark: SparkSession, root: str, matching: DataFrame, search_id:
     elif not already.isEmpty():
         reported = already.drop("versao")
     else:
-        reported = N.unseen_roots(seen, matching, search_id).checkpoint()
+        reported = checkpointed(N.unseen_roots(seen, matching, search_id))
         (reported.withColumn("versao", F.lit(version + 1).cast("long"))
          .write.mode("append").partitionBy("detectado_em").parquet(f"{root}/log"))
     new_seen = seen.unionByName(N.found_roots(matching, search_id)).distinct()

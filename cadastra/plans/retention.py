@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.session import path_exists
+from cadastra.session import checkpointed, path_exists
 
 
 def write_log(df: DataFrame, path: str, ts: str = "quando") -> None:
@@ -54,7 +54,7 @@ def apply_retention(spark: SparkSession, path: str, instant: _dt.datetime, days:
     kept = part.filter(F.col(ts) >= F.lit(cut))
     if key:
         kept = kept.dropDuplicates([key])
-    kept = kept.checkpoint()
+    kept = checkpointed(kept)
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dia").parquet(path))
     spark.createDataFrame([(cut,)], "corte timestamp").coalesce(1).write.mode("append").json(f"{path}/_expired")

@@ -93,3 +93,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder (set up first if needed):
+    a reliable cut of lineage that survives lost executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
