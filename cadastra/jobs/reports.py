@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cadastra.functions.registry import size_label
 from cadastra.operators import reports as R
 from cadastra.operators.enrich import join_company_and_tax
+from cadastra.plans import subset
+from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables
 
 DEFAULT_STATES = [" ac", "rr ", "Sp", "XX"]
@@ -50,6 +52,11 @@ def rows_per_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geographic_subset_import(spark: SparkSession, tables_dir: str,
                              states: list[str] | None = None) -> DataFrame:
-    """Current rows and distinct roots of selected states (trimmed, upper-cased)."""
+    """Import only the selected states (trimmed, upper-cased) into a new
+    landing folder in the full layout -- companies and tax rows complete --
+    and report current rows and distinct roots per imported state."""
     t = RegistryTables(spark, tables_dir)
-    return R.geographic_subset(t.current(), states if states is not None else DEFAULT_STATES)
+    wanted = states if states is not None else DEFAULT_STATES
+    target = scratch_path(spark, "subset")
+    subset.write_subset(t.estabelecimentos, t.empresas, t.simples, wanted, target)
+    return R.geographic_subset(RegistryTables(spark, target).current(), wanted)
