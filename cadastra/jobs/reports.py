@@ -10,7 +10,7 @@ from cadastra.operators import reports as R
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.plans import subset
 from cadastra.session import scratch_path
-from cadastra.sources.tables import RegistryTables
+from cadastra.sources.tables import RegistryTables, current_reference
 
 DEFAULT_STATES = [" ac", "rr ", "Sp", "XX"]
 
@@ -59,4 +59,6 @@ def geographic_subset_import(spark: SparkSession, tables_dir: str,
     wanted = states if states is not None else DEFAULT_STATES
     target = scratch_path(spark, "subset")
     subset.write_subset(t.estabelecimentos, t.empresas, t.simples, wanted, target)
-    return R.geographic_subset(RegistryTables(spark, target).current(), wanted)
+    imported = RegistryTables(spark, target).estabelecimentos
+    newest = current_reference(t.estabelecimentos)
+    return R.geographic_subset(imported.filter(F.col("referencia") == newest), wanted)
