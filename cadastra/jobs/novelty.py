@@ -143,3 +143,18 @@ def root_of_formatted_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seen-set keys normalised to 8-character company roots."""
     v = RegistryTables(spark, tables_dir).table("vistos").select("id_busca", "chave").distinct()
     return v.withColumn("raiz", root_of_key("chave"))
+
+
+def new_company_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies new since the previous publication: roots of current
+    establishments absent from every previous row, with their current
+    establishment count, states and smallest non-empty company name."""
+    t = RegistryTables(spark, tables_dir)
+    new = N.new_rows(t.current(), t.previous(), key=N.COMPANY_KEY, prefilter=False)
+    per_root = new.groupBy("cnpj_basico").agg(
+        F.countDistinct("cnpj_numerico").alias("estabelecimentos"),
+        F.countDistinct("uf").alias("ufs"))
+    names = (t.empresas.filter(F.col("razao_social").isNotNull() & (F.col("razao_social") != ""))
+             .groupBy("cnpj_basico").agg(F.min("razao_social").alias("razao_social")))
+    return per_root.join(names, "cnpj_basico", "left").select(
+        "cnpj_basico", "razao_social", "estabelecimentos", "ufs")
