@@ -43,8 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--min-rows", type=int, default=GateThresholds().min_rows)
     r.add_argument("--force", action="store_true")
 
+    helps = {"search": "count and first page of a search over the current publication",
+             "export": "spreadsheet-ready CSV of a search",
+             "new": "CSV of establishments new since the previous publication under a search filter"}
     for name in ("search", "export", "new"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("--tables", required=True)
         s.add_argument("--uf")
         s.add_argument("--cities", help="comma-separated city names")
