@@ -111,8 +111,9 @@ def gate_checks(wide: DataFrame, raw_rows: DataFrame, reached_rows: DataFrame,
         F.coalesce(F.round(F.try_divide(
             F.count_if(F.col("razao_social").isNotNull() & (F.col("razao_social") != "")) * F.lit(100.0),
             F.count(F.lit(1))), 1), F.lit(0.0)).alias("com_razao"))
-    raw = raw_rows.agg(F.count(F.lit(1)).cast("double").alias("linhas_raw"))
-    reached = reached_rows.select("_row").distinct().agg(F.count(F.lit(1)).cast("double").alias("_reached"))
+    # one-value aggregates enter as scalar subqueries (no join of one-row frames)
+    raw = raw_rows.agg(F.count(F.lit(1)).cast("double")).scalar()
+    reached = reached_rows.select("_row").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
     labels = {"empresas": "chaves_empresas_duplicadas", "simples": "chaves_simples_duplicadas",
               "municipios": "codigos_municipio_duplicados", "cnaes": "codigos_cnae_duplicados"}
     dups = dup_counts.groupBy("tabela").agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -120,7 +121,7 @@ def gate_checks(wide: DataFrame, raw_rows: DataFrame, reached_rows: DataFrame,
                 .join(dups, "tabela", "left")
                 .select("verificacao", F.coalesce("n", F.lit(0.0)).alias("valor"),
                         F.lit(0.0).alias("limite")))
-    one = stats.crossJoin(raw).crossJoin(reached)
+    one = stats.select("*", raw.alias("linhas_raw"), reached.alias("_reached"))
     def check(name, value, limit, is_min):
         return F.struct(F.lit(name).alias("verificacao"), value.cast("double").alias("valor"),
                         F.lit(float(limit)).alias("limite"), F.lit(is_min).alias("is_min"))
