@@ -90,6 +90,38 @@ def _open(path: str):
     return open(path[len("file:"):] if path.startswith("file:") else path, "rb")
 
 
+class _Utf8Stream(io.RawIOBase):
+    """Reads a byte stream in ``codec`` chunk by chunk and serves it as UTF-8,
+    with undecodable bytes replaced and NUL characters removed, so a member of
+    any size is parsed in bounded memory."""
+
+    def __init__(self, raw, codec: str, chunk: int = 16 << 20):
+        import codecs
+        self._raw = raw
+        self._dec = codecs.getincrementaldecoder(codec)(errors="replace")
+        self._chunk = chunk
+        self._buf = b""
+        self._eof = False
+
+    def readable(self) -> bool:
+        return True
+
+    def _fill(self) -> None:
+        data = self._raw.read(self._chunk)
+        text = self._dec.decode(data, final=not data)
+        if not data:
+            self._eof = True
+        self._buf += text.replace("\x00", "").encode("utf-8")
+
+    def readinto(self, b) -> int:
+        while not self._buf and not self._eof:
+            self._fill()
+        n = min(len(b), len(self._buf))
+        b[:n] = self._buf[:n]
+        self._buf = self._buf[n:]
+        return n
+
+
 class MemberPartition(InputPartition):
     def __init__(self, archive: str, member: str):
         super().__init__((archive, member))
@@ -103,6 +135,7 @@ class ZipCsvReader(DataSourceReader):
         self.schema = schema
         self.layout = options.get("layout", "ESTABELE").upper()
         self.fields = LAYOUTS[self.layout]
+        self.chunk_bytes = int(options.get("chunkBytes", 16 << 20))
 
     def partitions(self):
         parts = []
@@ -117,11 +150,6 @@ class ZipCsvReader(DataSourceReader):
         import pyarrow as pa
         import pyarrow.csv as pacsv
 
-        with _open(partition.archive) as f, zipfile.ZipFile(f) as z, z.open(partition.member) as raw:
-            head = raw.read(4)
-            codec, mark = detect_encoding(head)
-            data = head[mark:] + raw.read()
-        text = data.decode(codec, "replace").replace("\x00", "")
         bad: list[str] = []
 
         def on_invalid(row):
@@ -136,15 +164,14 @@ class ZipCsvReader(DataSourceReader):
                                         ignore_empty_lines=True, invalid_row_handler=on_invalid)
         conv_opts = pacsv.ConvertOptions(column_types={c: pa.string() for c in self.fields},
                                          strings_can_be_null=False, quoted_strings_can_be_null=False)
-        reader = pacsv.open_csv(io.BytesIO(text.encode("utf-8")), read_options=read_opts,
-                                parse_options=parse_opts, convert_options=conv_opts)
         archive_name = os.path.basename(partition.archive)
-        for batch in reader:
-            cols = [batch.column(i) for i in range(n)]
-            m = batch.num_rows
-            cols += [pa.array([archive_name] * m, pa.string()), pa.array([partition.member] * m, pa.string()),
-                     pa.nulls(m, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=self.fields + EXTRA_FIELDS)
+        with _open(partition.archive) as f, zipfile.ZipFile(f) as z, z.open(partition.member) as raw:
+            codec, mark = detect_encoding(raw.peek(4)[:4] if hasattr(raw, "peek") else b"")
+            raw.read(mark)
+            stream = io.BufferedReader(_Utf8Stream(raw, codec, self.chunk_bytes), buffer_size=1 << 20)
+            reader = pacsv.open_csv(stream, read_options=read_opts, parse_options=parse_opts,
+                                    convert_options=conv_opts)
+            yield from self._batches(reader, n, archive_name, partition.member)
         if bad:
             m = len(bad)
             cols = [pa.nulls(m, pa.string()) for _ in range(n)]
@@ -152,6 +179,15 @@ class ZipCsvReader(DataSourceReader):
                      pa.array(bad, pa.string())]
             yield pa.RecordBatch.from_arrays(cols, names=self.fields + EXTRA_FIELDS)
 
+    def _batches(self, reader, n: int, archive_name: str, member: str):
+        import pyarrow as pa
+        for batch in reader:
+            cols = [batch.column(i) for i in range(n)]
+            m = batch.num_rows
+            cols += [pa.array([archive_name] * m, pa.string()), pa.array([member] * m, pa.string()),
+                     pa.nulls(m, pa.string())]
+            yield pa.RecordBatch.from_arrays(cols, names=self.fields + EXTRA_FIELDS)
+
 
 class ZipCsvDataSource(DataSource):
     """``spark.read.format("registry_zip").option("layout", ...).load(path)``."""

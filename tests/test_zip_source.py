@@ -4,7 +4,7 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from cadastra.sources.zipcsv import read_archives
+from cadastra.sources.zipcsv import read_archives, register
 
 
 def _zip(path: Path, members: dict) -> None:
@@ -31,3 +31,21 @@ def test_members_encodings_and_bad_lines(spark):
                     ("0008", "Ç", "C.MUNICCSV")])
     bad = [(m, t) for c, v, m, t in rows if t is not None]
     assert bad == [("A.MUNICCSV", '"0003"')]
+
+
+def test_tiny_chunks_give_the_same_rows(spark):
+    """Members are transcoded chunk by chunk; chunk edges inside multi-byte
+    characters must not change anything."""
+    d = Path(tempfile.mkdtemp(prefix="cadastra-zip-"))
+    # made-up lookup rows with multi-byte characters
+    text = "".join(f'"{i:04d}";"ÁÉÍÓÚ ÇÃÕ ção {i}"\n' for i in range(200))
+    _zip(d / "Cnaes.zip", {"A.CNAECSV": "\ufeff".encode("utf-8") + text.encode("utf-8"),
+                           "B.CNAECSV": "\ufeff".encode("utf-16-le") + text.encode("utf-16-le")})
+    register(spark)
+    big = spark.read.format("registry_zip").option("layout", "CNAECSV").load(str(d / "Cnaes.zip"))
+    small = spark.read.format("registry_zip").option("layout", "CNAECSV").option("chunkBytes", "7") \
+        .load(str(d / "Cnaes.zip"))
+    a = sorted((r.codigo, r.descricao, r._membro) for r in big.collect())
+    b = sorted((r.codigo, r.descricao, r._membro) for r in small.collect())
+    assert a == b and len(a) == 400
+    assert a[0] == ("0000", "ÁÉÍÓÚ ÇÃÕ ção 0", "A.CNAECSV")
