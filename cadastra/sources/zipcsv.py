@@ -2,9 +2,10 @@
 
 Spark cannot read zip archives itself, and an archive is not splittable, so
 this Python data source makes one input partition per archive member and
-parses each member inside its task with Arrow's streaming CSV reader -- the
-archive is never unpacked to disk and the driver only reads the archives'
-directories.  Per member:
+parses each member inside its task with Arrow's streaming CSV reader, fed
+by a chunk-by-chunk transcoder -- the archive is never unpacked to disk, a
+member of any size is parsed in bounded memory, and the driver only reads
+the archives' directories.  Per member:
 
 * the text encoding comes from a byte-order mark (UTF-8, UTF-16), else Latin-1;
 * every field is text; an empty field is '' (never NULL);
