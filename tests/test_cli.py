@@ -14,3 +14,19 @@ def test_cli_search_and_export(sf001, spark, capsys):
     assert cli.main(["export", "--tables", sf001, "--cities", "Tami", "--out", target]) == 0
     files = list(Path(target).glob("part-*.csv"))
     assert files and files[0].read_bytes().startswith(b"\xef\xbb\xbfCNPJ;")
+
+
+def test_cli_refresh_new_and_import(sf0001, spark, capsys):
+    import json
+    root = tempfile.mkdtemp(prefix="cadastra-cli-") + "/registry"
+    assert cli.main(["refresh", "--tables", sf0001, "--root", root, "--min-rows", "1"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["referencia"] == "2026-07" and out["summary"][0]["aprovada"] is True
+    assert cli.main(["refresh", "--tables", sf0001, "--root", root, "--min-rows", "1"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["skipped"] is True
+    target = tempfile.mkdtemp(prefix="cadastra-cli-") + "/new"
+    assert cli.main(["new", "--tables", sf0001, "--uf", "SP", "--out", target]) == 0
+    assert list(Path(target).glob("part-*.csv"))
+    parsed = tempfile.mkdtemp(prefix="cadastra-cli-") + "/parsed"
+    assert cli.main(["import-raw", "--tables", sf0001, "--out", parsed]) == 0
+    assert '"membro"' in capsys.readouterr().out
