@@ -5,17 +5,22 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Words that a Python worker remembers, and the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 LONGEST = 40
+#: Bytes of text that are encoded at a time, if no single text is longer.
+SLICE_BYTES = 8 << 20
 
-#: White space of three characters or more, or two at the end: blanks in it can't be cut one by one.
-_WIDE_GAP = re.compile(r"\s (?:\s|$)")
+#: A blank that no word follows.  Such blanks can't be cut one by one.  (RE2's \s is ASCII only.)
+_WIDE_GAP = r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 _WORD_GAP = re.compile(r"(?= \S)")
-#: Marks a text's first word, which no blank precedes.  No UTF-8 text holds this character.
-_HEAD = "\ud800"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -38,31 +43,68 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
-        split = []
-        for text in texts:
-            text = text or ""
-            if _WIDE_GAP.search(text):
-                head, *rest = _WORD_GAP.split(text)
-                split.append([_HEAD + head, *[x[1:] for x in rest]])
-            else:
-                split.append((_HEAD + text).split(" "))
-        words = set().union(*split)
-        new = list(words - self.known.keys())
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words that follow a blank."""
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
-        encoded = self.tokenizer.encode_batch_fast([w[1:] if w[:1] == _HEAD else " " + w for w in new],
-                                                   add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+            self.known, new = {}, words
+        self.known.update(zip(new, self._whole([" " + w for w in new])))
+        ids = list(map(self.known.__getitem__, words))
         for w in new:
             if len(w) > LONGEST:
                 del self.known[w]
         return ids
 
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
+        if not len(texts):
+            return []
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        words = split.flatten().dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64)
+        distinct = words.dictionary.to_pylist()
+        # first words follow no blank, so they get codes of their own
+        heads = np.concatenate([[0], ends[:-1]])
+        first, codes[heads] = np.unique(codes[heads], return_inverse=True)
+        codes[heads] += len(distinct)
+        ids = self._words(distinct) + self._whole([distinct[i] for i in first])
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        pool = np.frombuffer(b"".join(ids), dtype="<u4")
+        n = lengths[codes]
+        after = np.cumsum(n)
+        source = np.repeat((np.cumsum(lengths) - lengths)[codes] - (after - n), n)
+        source += np.arange(len(source))
+        flat = memoryview(pool[source]).cast("B")
+        bounds = 4 * np.concatenate([[0], after[ends - 1]])
+        out = [bytes(flat[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        for i in np.flatnonzero(pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)).tolist():
+            out[i] = b"".join(self._gapped(_WORD_GAP.split(texts[i].as_py())))
+        return out
+
+    def _gapped(self, parts: list[str]) -> list[bytes]:
+        rest = list(dict.fromkeys(x[1:] for x in parts[1:]))
+        ids = dict(zip(rest, self._words(rest)))
+        return [*self._whole(parts[:1]), *(ids[x[1:]] for x in parts[1:])]
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder for each Python worker."""
     return Encoder(path)
+
+
+def encoded_slices(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batches in slices of bounded size, each with the ids of its ``text``."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + SLICE_BYTES, side="right")))
+            part = batch.slice(first, last - first)
+            yield part, encoder(path).encode(part.column("text"))
+            first = last

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.llm.encoding import encoder
+from cadastra.llm.encoding import encoded_slices
 from cadastra.llm.tokenfile import id_lists
 
 
@@ -42,24 +42,22 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0,
     end = np.uint32(end_id).tobytes()
 
     def cut(batches):
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
-                rows, starts, pieces, totals = [], [], [], []
-                for i, ids in enumerate(encoder(tokenizer).encode(part.column("text").to_pylist())):
-                    ids += end
-                    at = 0
-                    for length in piece_lengths(len(ids) // 4, longest):
-                        rows.append(i)
-                        starts.append(at)
-                        pieces.append(ids[4 * at:4 * (at + length)])
-                        totals.append(len(ids) // 4)
-                        at += length
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "place")), pa.array(starts, pa.int64()),
-                     pa.array([len(x) // 4 for x in pieces], pa.int64()), pa.array(map(zlib.crc32, pieces), pa.int64()),
-                     pa.array(totals, pa.int64()), id_lists(pieces)],
-                    ["doc_id", "place", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+        for part, encoded in encoded_slices(batches, tokenizer):
+            rows, starts, pieces, totals = [], [], [], []
+            for i, ids in enumerate(encoded):
+                ids += end
+                at = 0
+                for length in piece_lengths(len(ids) // 4, longest):
+                    rows.append(i)
+                    starts.append(at)
+                    pieces.append(ids[4 * at:4 * (at + length)])
+                    totals.append(len(ids) // 4)
+                    at += length
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "place")), pa.array(starts, pa.int64()),
+                 pa.array([len(x) // 4 for x in pieces], pa.int64()), pa.array(map(zlib.crc32, pieces), pa.int64()),
+                 pa.array(totals, pa.int64()), id_lists(pieces)],
+                ["doc_id", "place", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     pieces = rows.mapInArrow(cut, f"doc_id bigint, place {rows.schema['place'].dataType.simpleString()}, start bigint, "
                                   "length bigint, ids_crc32 bigint, doc_tokens bigint, ids array<int>")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.encoding import encoder
+from cadastra.llm.encoding import encoded_slices
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
@@ -25,13 +25,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     version = os.path.splitext(os.path.basename(tokenizer))[0]
 
     def count(batches):
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
-                ids = encoder(tokenizer).encode(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("source"), part.column("lang"), pa.array([len(x) // 4 for x in ids], pa.int64())],
-                    ["source", "lang", "tokens"])
+        for part, ids in encoded_slices(batches, tokenizer):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("source"), part.column("lang"), pa.array([len(x) // 4 for x in ids], pa.int64())],
+                ["source", "lang", "tokens"])
 
     return docs.select("source", "lang", "text").mapInArrow(
         count, "source string, lang string, tokens bigint").withColumn("tokenizer", F.lit(version))

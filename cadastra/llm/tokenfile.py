@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadastra.llm.encoding import encoder
+from cadastra.llm.encoding import encoded_slices
 from cadastra.session import checkpointed
 
 ORC_OPTIONS = {
@@ -37,12 +37,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.uint32(end_id).tobytes()
 
     def encode(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                ids = encoder(tokenizer).encode(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_lists([x + end for x in ids])],
-                                                 ["doc_id", "ids"])
+        for part, ids in encoded_slices(batches, tokenizer):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_lists([x + end for x in ids])], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
 
