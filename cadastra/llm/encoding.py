@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a Python worker remembers, and the longest of them.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_600_000
 LONGEST = 40
 #: Bytes of text that are encoded at a time, if no single text is longer.
 SLICE_BYTES = 8 << 20
@@ -66,7 +66,7 @@ class Encoder:
         split = pc.split_pattern(texts, " ")
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         words = split.flatten().dictionary_encode()
-        codes = words.indices.to_numpy().astype(np.int64)
+        codes = words.indices.to_numpy().copy()
         distinct = words.dictionary.to_pylist()
         # first words follow no blank, so they get codes of their own
         heads = np.concatenate([[0], ends[:-1]])
@@ -77,8 +77,11 @@ class Encoder:
         pool = np.frombuffer(b"".join(ids), dtype="<u4")
         n = lengths[codes]
         after = np.cumsum(n)
-        source = np.repeat((np.cumsum(lengths) - lengths)[codes] - (after - n), n)
-        source += np.arange(len(source))
+        # the n-th id of the result lies in the pool at n plus its word's distance
+        distance = (np.cumsum(lengths) - lengths)[codes] - (after - n)
+        kind = np.int32 if max(after[-1], len(pool)) < 1 << 31 else np.int64
+        source = np.repeat(distance.astype(kind), n)
+        source += np.arange(len(source), dtype=kind)
         flat = memoryview(pool[source]).cast("B")
         bounds = 4 * np.concatenate([[0], after[ends - 1]])
         out = [bytes(flat[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]

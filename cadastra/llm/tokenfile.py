@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cadastra.llm.encoding import encoded_slices
 from cadastra.session import checkpointed
 
+#: Run-length encoded ids hardly shrink further, so that no general compression is on.
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "none",
     "orc.create.index": "true",
     "orc.row.index.stride": "10000",
     "orc.bloom.filter.columns": "doc_id",
