@@ -13,10 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a Python worker remembers, and the longest of them.
-REMEMBERED = 1_600_000
+REMEMBERED = 1_200_000
 LONGEST = 40
 #: Bytes of text that are encoded at a time, if no single text is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: A blank that no word follows.  Such blanks can't be cut one by one.  (RE2's \s is ASCII only.)
 _WIDE_GAP = r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"

@@ -34,11 +34,11 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0,
     follows the order of the rows within each part of the input, without being
     consecutive; ``offset`` is 0, as a sequence has one piece.  A null or empty
     text gives the one piece that holds ``end_id``; repeated rows are packed each
-    on its own.  With ``order``, sequences are sorted by length and then by that
-    column of their document.
+    on its own.  With ``order``, documents are first sorted by that column, so that
+    a trainer that draws a bucket by ``sequence_id`` follows it.
     """
-    place = F.lit(0) if order is None else order
-    rows = docs.select("doc_id", "text", place.alias("place"))
+    if order is not None:
+        docs = docs.select("doc_id", "text", order.alias("place")).repartitionByRange("place").sortWithinPartitions("place")
     end = np.uint32(end_id).tobytes()
 
     def cut(batches):
@@ -54,17 +54,13 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0,
                     totals.append(len(ids) // 4)
                     at += length
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "place")), pa.array(starts, pa.int64()),
+                [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
                  pa.array([len(x) // 4 for x in pieces], pa.int64()), pa.array(map(zlib.crc32, pieces), pa.int64()),
                  pa.array(totals, pa.int64()), id_lists(pieces)],
-                ["doc_id", "place", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
-    pieces = rows.mapInArrow(cut, f"doc_id bigint, place {rows.schema['place'].dataType.simpleString()}, start bigint, "
-                                  "length bigint, ids_crc32 bigint, doc_tokens bigint, ids array<int>")
-    if order is not None:
-        by = ["length", "place", "start"]
-        pieces = pieces.repartitionByRange(*by).sortWithinPartitions(*by)
-    return pieces.select(
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids array<int>").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"), "ids")
 
