@@ -11,30 +11,18 @@ from pyspark.sql import functions as F
 # small at run time.
 BROADCAST_MAX_ROWS = 200_000
 
-# Row-count checks already made in this process, keyed by the plan's semantic
-# hash and its input files (new data arrives as new files, so a changed table
-# gets a fresh check).
-_CHECKED: dict[tuple, int] = {}
-
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Number of rows of ``df`` capped at ``max_rows + 1`` (stops early)."""
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    n = df.limit(max_rows + 1).count()
-    if key is not None:
-        _CHECKED[key] = n
-    return n
+    """Number of rows of ``df``, or ``max_rows + 1`` if there are more.
+
+    Counted anew at each call, as a landed table may grow under its name.
+    """
+    return min(df.count(), max_rows + 1)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count stops early (``limit``) so a large side costs no full count.
     Beyond the bound the plain DataFrame is returned and the optimizer falls
     back to a shuffled join (with AQE skew splitting).
     """
