@@ -58,7 +58,8 @@ def geographic_subset_import(spark: SparkSession, tables_dir: str,
     t = RegistryTables(spark, tables_dir)
     wanted = states if states is not None else DEFAULT_STATES
     target = scratch_path(spark, "subset")
-    subset.write_subset(t.estabelecimentos, t.empresas, t.simples, wanted, target)
+    subset.write_subset(t.estabelecimentos, {n: t.table(n) for n in ("empresas", "simples", "municipios", "cnaes")},
+                        wanted, target)
     imported = RegistryTables(spark, target).estabelecimentos
     newest = current_reference(t.estabelecimentos)
     return R.geographic_subset(imported.filter(F.col("referencia") == newest), wanted)

@@ -20,9 +20,8 @@ def subset_establishments(est: DataFrame, states: list[str]) -> DataFrame:
     return est.filter(F.col("uf").isin(normalized_states(states)))
 
 
-def write_subset(est: DataFrame, empresas: DataFrame, simples: DataFrame, states: list[str],
-                 target: str) -> None:
-    """Write a landing folder holding the subset (same table names and layout)."""
-    subset_establishments(est, states).write.mode("errorifexists").parquet(f"{target}/estabelecimentos.parquet")
-    empresas.write.mode("errorifexists").parquet(f"{target}/empresas.parquet")
-    simples.write.mode("errorifexists").parquet(f"{target}/simples.parquet")
+def write_subset(est: DataFrame, others: dict[str, DataFrame], states: list[str], target: str) -> None:
+    """Write a landing folder holding the subset (same table names and layout),
+    from which a refresh can run.  ``others`` are the remaining landed tables by name."""
+    for name, df in {"estabelecimentos": subset_establishments(est, states), **others}.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}.parquet")

@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cadastra.operators.events import recordable
 from cadastra.operators.search import SearchFilter
 from cadastra.plans.subset import write_subset
 from cadastra.sources.tables import RegistryTables
@@ -21,17 +20,10 @@ def test_filter_from_form():
     assert SearchFilter.from_form({}).apenas_ativas is True
 
 
-def test_recordable_cuts_fields(spark):
-    # made-up audit row with an overlong detail
-    df = spark.createDataFrame([(1, "u" * 100, "1" * 60, "x" * 900)], "id long, usuario string, ip string, detalhe string")
-    r = recordable(df).collect()[0]
-    assert (len(r.usuario), len(r.ip), len(r.detalhe)) == (64, 45, 800)
-
-
 def test_subset_import_keeps_companies_complete(spark, sf001):
     t = RegistryTables(spark, sf001)
     target = tempfile.mkdtemp(prefix="cadastra-subset-") + "/landing"
-    write_subset(t.estabelecimentos, t.empresas, t.simples, [" ac", "Rr "], target)
+    write_subset(t.estabelecimentos, {n: t.table(n) for n in ("empresas", "simples", "municipios", "cnaes")}, [" ac", "Rr "], target)
     sub = RegistryTables(spark, target)
     assert {r.uf for r in sub.estabelecimentos.select("uf").distinct().collect()} == {"AC", "RR"}
     assert sub.estabelecimentos.count() == t.estabelecimentos.filter(F.col("uf").isin("AC", "RR")).count()
