@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.operators.events import at
 from cadastra.session import checkpointed, path_exists
 
 
@@ -29,7 +30,7 @@ def retention_cut(spark: SparkSession, path: str) -> _dt.datetime | None:
     p = f"{path}/_expired"
     if not path_exists(spark, p):
         return None
-    return spark.read.schema("corte timestamp").json(p).agg(F.max("corte")).collect()[0][0]
+    return spark.read.schema("corte timestamp_ntz").json(p).agg(F.max("corte")).collect()[0][0]
 
 
 def read_log(spark: SparkSession, path: str, ts: str = "quando") -> DataFrame:
@@ -39,7 +40,7 @@ def read_log(spark: SparkSession, path: str, ts: str = "quando") -> DataFrame:
     cut = retention_cut(spark, path)
     if cut is None:
         return df
-    return df.filter((F.col("dia") >= F.lit(cut.date())) & (F.col(ts) >= F.lit(cut)))
+    return df.filter((F.col("dia") >= F.lit(cut.date())) & (F.col(ts) >= at(cut)))
 
 
 def apply_retention(spark: SparkSession, path: str, instant: _dt.datetime, days: int,
@@ -51,12 +52,12 @@ def apply_retention(spark: SparkSession, path: str, instant: _dt.datetime, days:
     boundary = cut.date()
     log = read_log(spark, path, ts)
     part = log.filter(F.col("dia") == F.lit(boundary))
-    kept = part.filter(F.col(ts) >= F.lit(cut))
+    kept = part.filter(F.col(ts) >= at(cut))
     if key:
         kept = kept.dropDuplicates([key])
     kept = checkpointed(kept)
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dia").parquet(path))
-    spark.createDataFrame([(cut,)], "corte timestamp").coalesce(1).write.mode("append").json(f"{path}/_expired")
+    spark.createDataFrame([(cut,)], "corte timestamp_ntz").coalesce(1).write.mode("append").json(f"{path}/_expired")
     out = read_log(spark, path, ts)
     return out.dropDuplicates([key]) if key else out
