@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cadastra.session import is_folder, path_exists
 from cadastra.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one landed table (``<name>.parquet`` in
-    ``tables_dir``); new files landing there arrive as new micro-batches."""
+    """Stream one landed table, ``<name>.parquet`` in ``tables_dir``: a single file
+    or a folder, in which new files arrive as new micro-batches."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -41,9 +44,8 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """For a per-batch result table, the row of the newest batch per key."""
-    try:
-        df = spark.read.schema(schema + ", batch long").parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema + ", batch long").parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch")

@@ -35,6 +35,11 @@ def month_archives(listing: DataFrame) -> DataFrame:
     return arc.filter(F.col("pasta").rlike(L.MONTH_FOLDER)).select("caminho", "pasta", "tamanho")
 
 
+def _per_publication(files: DataFrame) -> DataFrame:
+    return files.groupBy(F.col("pasta").alias("referencia")).agg(
+        F.count(F.lit(1)).alias("arquivos"), F.sum("tamanho").cast("long").alias("bytes"))
+
+
 def publication_handler(state_dir: str, on_publication: Callable[[str], None] | None = None):
     files_path, done_path = f"{state_dir}/files", f"{state_dir}/processed"
 
@@ -45,9 +50,7 @@ def publication_handler(state_dir: str, on_publication: Callable[[str], None] |
             .dropDuplicates(["caminho"])
         done = _read(spark, done_path, PROCESSED_SCHEMA).filter(F.col("batch") < batch_id) \
             .select("referencia")
-        pubs = (files.groupBy(F.col("pasta").alias("referencia"))
-                .agg(F.count(F.lit(1)).alias("arquivos"), F.sum("tamanho").cast("long").alias("bytes")))
-        fresh = pubs.join(done, "referencia", "left_anti").orderBy("referencia").collect()
+        fresh = _per_publication(files).join(done, "referencia", "left_anti").orderBy("referencia").collect()
         if on_publication is not None:
             for r in fresh:
                 on_publication(r.referencia)
@@ -63,16 +66,17 @@ def process_publications(listing_stream: DataFrame, state_dir: str, checkpoint:
 
 
 def processed(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read(spark, f"{state_dir}/processed", PROCESSED_SCHEMA).drop("batch")
+    """Processed publications with all archives listed so far, late ones included."""
+    files = _read(spark, f"{state_dir}/files", FILES_SCHEMA).dropDuplicates(["caminho"])
+    done = _read(spark, f"{state_dir}/processed", PROCESSED_SCHEMA).select("referencia")
+    return _per_publication(files).join(done, "referencia", "left_semi")
 
 
 def force_reprocess(spark: SparkSession, listing: DataFrame, referencia: str,
                     on_publication: Callable[[str], None] | None = None) -> DataFrame:
     """Batch twin for a forced run: process one named publication again,
     whatever the processed table says."""
-    pub = (month_archives(listing).filter(F.col("pasta") == referencia)
-           .groupBy(F.col("pasta").alias("referencia"))
-           .agg(F.count(F.lit(1)).alias("arquivos"), F.sum("tamanho").cast("long").alias("bytes")))
+    pub = _per_publication(month_archives(listing).filter(F.col("pasta") == referencia))
     if on_publication is not None and not pub.isEmpty():
         on_publication(referencia)
     return pub
