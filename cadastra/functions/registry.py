@@ -64,7 +64,8 @@ def size_label(c="porte_empresa") -> Column:
 def parse_capital(c="capital_social") -> Column:
     """Decimal-comma money text to double: every ',' becomes '.', then a
     safe cast; anything unparsable (e.g. '1.500,00', 'abc', '') is NULL."""
-    return F.replace(_col(c), F.lit(","), F.lit(".")).try_cast("double")
+    number = F.replace(_col(c), F.lit(","), F.lit("."))
+    return F.when(number.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"), number.try_cast("double"))
 
 
 def parse_yyyymmdd(c) -> Column:

@@ -51,7 +51,7 @@ def jaro(a: str, b: str) -> float:
                 transpositions += 1
             k += 1
     m = float(matches)
-    return (m / la + m / lb + (m - transpositions / 2.0) / m) / 3.0
+    return (m / la + m / lb + (m - transpositions // 2) / m) / 3.0
 
 
 def jaro_winkler(a: str, b: str, scale: float = 0.1, max_prefix: int = 4,

@@ -106,9 +106,9 @@ def seen_union(vistos: DataFrame, matching: DataFrame, search_id: str) -> DataFr
     return seen_roots(vistos).unionByName(found_roots(matching, search_id)).distinct()
 
 
-def unseen_roots(vistos: DataFrame, matching: DataFrame, search_id: str) -> DataFrame:
-    """Roots matching the search and absent from its seen set."""
-    seen = seen_roots(vistos, search_id).select(F.col("chave").alias("cnpj_basico"))
+def unseen_roots(seen: DataFrame, matching: DataFrame, search_id: str) -> DataFrame:
+    """Roots matching the search and absent from its part of ``seen``, whose keys are roots already."""
+    seen = seen.filter(F.col("id_busca") == search_id).select(F.col("chave").alias("cnpj_basico"))
     return (matching.select("cnpj_basico").distinct().join(seen, "cnpj_basico", "left_anti")
             .select(F.lit(search_id).alias("id_busca"), "cnpj_basico",
                     F.current_date().alias("detectado_em")))
