@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "search":
             s.add_argument("--limit", type=int, default=300)
             s.add_argument("--offset", type=int, default=0)
+            s.add_argument("--root", help="installation whose current snapshot to search instead of the landed tables")
         else:
             s.add_argument("--out", required=True)
 
@@ -75,6 +76,11 @@ def main(argv: list[str] | None = None) -> int:
                               listing=t.table("publicacoes"))
         print(json.dumps({"referencia": out.referencia, "skipped": out.skipped,
                           "summary": [r.asDict() for r in out.summary.collect()]}, default=str))
+    elif args.cmd == "search" and args.root:
+        rows = refresh.search_current(spark, args.root, t, _filter(args))
+        print(json.dumps({"total": rows.count()}))
+        S.page(rows, args.limit, args.offset).select("posicao", "cnpj", "razao_social", "municipio", "uf") \
+            .show(args.limit, truncate=False)
     elif args.cmd == "search":
         res = S.search(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args))
         print(json.dumps({"total": res.count(),

@@ -22,7 +22,7 @@ from cadastra.sources.tables import RegistryTables
 
 # Thresholds used by the ready-made jobs on sample-sized tables; production
 # runs use GateThresholds() (1,000,000 rows).
-SAMPLE_THRESHOLDS = GateThresholds(min_rows=1)
+SAMPLE_THRESHOLDS = refresh.SAMPLE_THRESHOLDS
 DEFAULT_UF = "SP"
 DEFAULT_CITIES = ["Sao Bernaldo da Vargem", "Tami"]
 
@@ -36,6 +36,15 @@ def registry_refresh(spark: SparkSession, tables_dir: str,
     return outcome.summary
 
 
+def search_stored_snapshot(spark: SparkSession, tables_dir: str, filtro: S.SearchFilter | None = None) -> DataFrame:
+    """Install the newest publication and answer a city search from its stored snapshot."""
+    t = RegistryTables(spark, tables_dir)
+    root = scratch_path(spark, "installation")
+    refresh.refresh(spark, t, root, SAMPLE_THRESHOLDS)
+    rows = refresh.search_current(spark, root, t, filtro or S.SearchFilter(cidades=DEFAULT_CITIES[:1]))
+    return S.numbered(rows).select("posicao", "cnpj_numerico", "razao_social", "uf", "municipio_codigo")
+
+
 def write_wide_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current enriched table partitioned by state; read it back."""
     t = RegistryTables(spark, tables_dir)
@@ -115,7 +124,8 @@ def export_bounded_files(spark: SparkSession, tables_dir: str, uf: str = DEFAULT
     """Export all current rows of a state in ordered files under the
     spreadsheet row limit; one row per file written."""
     t = RegistryTables(spark, tables_dir)
-    rows = enrich(t.current().filter(F.col("uf") == uf), t.empresas, t.simples, t.municipios, t.cnaes)
+    rows = enrich(t.current().filter(F.col("uf") == uf), t.empresas, t.simples, t.municipios, t.cnaes,
+                  company_as_stored=True)
     path = scratch_path(spark, "export")
     export.write_csv(rows, path, max_rows_per_file=max_rows_per_file)
     back = export.read_csv(spark, path)

@@ -23,6 +23,7 @@ from cadastra.functions.similarity import best_jaro_winkler, ratio_per_query_wor
 from cadastra.functions.text import fold, fold_query, fold_text
 from cadastra.operators.enrich import enrich
 from cadastra.operators.joins import broadcast_if_small
+from cadastra.session import checkpointed
 
 
 class SearchError(ValueError):
@@ -332,6 +333,21 @@ def result_order() -> list[Column]:
     return [F.col("razao_social").asc_nulls_last(), F.col("cnpj_numerico").asc()]
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """All ``rows`` with their 1-based ``posicao`` in result order.
+
+    Rows are sorted over many tasks and numbered within each; what comes before a
+    task's rows is the sum of the counts of the tasks before it."""
+    order = [*result_order(), "uf", "municipio_codigo"]
+    parts = checkpointed(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())).withColumn(
+        "_part", F.shiftright("_row", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("_part").agg(F.count("*").alias("n")).select(
+        "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    return parts.join(starts, "_part").withColumn(
+        "posicao", F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_part", "_row", "_start")
+
+
 def page(rows: DataFrame, limit: int = 300, offset: int = 0) -> DataFrame:
     """One ordered page with a 1-based ``posicao``.  The sort is a top-k
     (each task keeps only ``offset + limit`` rows); numbering happens on the
@@ -363,7 +379,8 @@ def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f:
             raise SearchError("no city matches " + ", ".join(names),
                               [r.municipio for r in suggest_cities(index, names).collect()])
         scoped = wide.filter(F.col("uf").isin(sorted({p.uf for p in pairs}))
-                             & F.col("municipio_codigo").isin(sorted({p.municipio_codigo for p in pairs})))
+                             & F.col("municipio_codigo").isin(sorted({p.municipio_codigo for p in pairs}))
+                             & F.concat("uf", "municipio_codigo").isin(sorted({p.uf + p.municipio_codigo for p in pairs})))
         return _enriched_filters(scoped, cnaes, dataclasses.replace(f, cidades=[], uf=uf))
     return _enriched_filters(_cities_semi_join(wide, municipios, names), cnaes, f)
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators.enrich import enrich
-from cadastra.plans.snapshots import snapshot_path
 from cadastra.session import path_exists
 from cadastra.sources.tables import RegistryTables, publication
 
@@ -81,10 +80,6 @@ def read_wide(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.option("basePath", f"{target}/wide").parquet(f"{target}/wide")
 
 
-def snapshot_target(root: str, referencia: str) -> str:
-    return snapshot_path(root, referencia)
-
-
 def newest_reference(tables: RegistryTables) -> str | None:
     row = tables.estabelecimentos.agg(F.max("referencia").alias("r")).collect()[0]
     return row.r

@@ -3,7 +3,8 @@
 1. The publication is the newest ``referencia`` of the landed
    establishments (the landing listing tells which month folder holds it).
 2. Unless forced, a publication already current is skipped.
-3. The enriched table is built resumably (:mod:`cadastra.plans.build`).
+3. The enriched table is built resumably (:mod:`cadastra.plans.build`) in a folder
+   named after the landed files, so that files landed anew start a new build.
 4. The city index is computed from the stored table and written beside it.
 5. The gate runs on the stored table; promotion happens only when it passes.
 6. Metadata is written next to the snapshot.
@@ -11,17 +12,23 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators import cityindex
+from cadastra.operators import search as S
 from cadastra.operators.quality import GateThresholds
+from cadastra.operators.weights import with_weight
 from cadastra.plans import build, snapshots
 from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables
 
+# For samples and regional installations, which have fewer than the million rows of a whole publication.
+SAMPLE_THRESHOLDS = GateThresholds(min_rows=1)
+
 RESULT_SCHEMA = ("referencia string, linhas long, linhas_todas long, municipios long, ufs long, "
                  "aprovada boolean")
 
@@ -88,12 +95,39 @@ def installable(listing: DataFrame, referencia: str) -> bool:
     return all(r.instalavel for r in rows)
 
 
+def input_signature(tables: RegistryTables) -> str:
+    """Changes whenever a landed file is added, removed or replaced."""
+    names = ("estabelecimentos", "empresas", "simples", "municipios", "cnaes")
+    files = (tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([tables.path(n) for n in names]).select(F.concat_ws(" ", "path", "length", "modificationTime").alias("f")))
+    return files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("f"))), 256)).first()[0][:16]
+
+
+def missing_rows(tables: RegistryTables, referencia: str, stored: int) -> int:
+    """Enriched rows that the landed tables call for beyond the ``stored`` ones."""
+    rows = tables.estabelecimentos.filter(F.col("referencia") == referencia).select("cnpj_basico")
+    return (with_weight(rows, tables.empresas, tables.simples).agg(F.sum("peso")).first()[0] or 0) - stored
+
+
+def search_current(spark: SparkSession, root: str, tables: RegistryTables, f: S.SearchFilter) -> DataFrame:
+    """Search the installation's current snapshot, reading only the states that the search needs."""
+    path = snapshots.current_path(spark, root)
+    if path is None:
+        raise RuntimeError(f"no publication is installed in {root}")
+    return S.search_enriched(build.read_wide(spark, path), tables.municipios, tables.cnaes, f,
+                             spark.read.parquet(f"{path}/cidades"))
+
+
 def refresh(spark: SparkSession, tables: RegistryTables, root: str,
             thresholds: GateThresholds = GateThresholds(), force: bool = False,
             resume: bool = True, listing: DataFrame | None = None) -> RefreshOutcome:
     """Run the refresh for the newest publication into installation ``root``.
     With ``listing`` (the landing listing), a publication whose folder lacks
-    establishment archives is refused before anything is built."""
+    establishment archives is refused before anything is built.
+
+    A stopped run resumes its build as long as the landed files are the same;
+    ``force`` starts a new one, and promotion switches to it.  A stored table that
+    lacks rows of the publication is never promoted."""
     referencia = build.newest_reference(tables)
     before = snapshots.read_pointers(spark, root)
     if referencia is not None and listing is not None and not installable(listing, referencia):
@@ -101,7 +135,8 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
     if referencia is None or (referencia == before.atual and not force):
         empty = spark.createDataFrame([], RESULT_SCHEMA)
         return RefreshOutcome(referencia, True, empty, None)
-    target = snapshots.snapshot_path(root, referencia)
+    version = input_signature(tables) + (f"-{uuid.uuid4().hex[:8]}" if force else "")
+    target = f"{snapshots.snapshot_path(root, referencia)}/{version}"
     build.build_wide(spark, tables, referencia, target, resume=resume)
     wide = build.read_wide(spark, target)
     cities = per_city(wide)
@@ -115,8 +150,9 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
     index = spark.read.parquet(f"{target}/cidades")
     figures = approval_from_cities(cities, thresholds).collect()[0]
     snapshots.write_metadata(cityindex.snapshot_metadata(index, F.lit(referencia)), root, referencia)
-    promotion = snapshots.promote(spark, root, referencia, figures.aprovada, before)
+    approved = bool(figures.aprovada) and missing_rows(tables, referencia, figures.linhas_todas) == 0
+    promotion = snapshots.promote(spark, root, referencia, approved, before, version)
     summary = spark.createDataFrame(
         [(referencia, figures.linhas, figures.linhas_todas, figures.municipios, figures.ufs,
-          bool(figures.aprovada))], RESULT_SCHEMA)
+          approved)], RESULT_SCHEMA)
     return RefreshOutcome(referencia, False, summary, promotion)

@@ -2,10 +2,10 @@
 
 Layout under an installation root::
 
-    snapshots/<referencia>/wide/uf=XX/...      enriched table, zstd Parquet
-    snapshots/<referencia>/cidades/            city index
-    snapshots/<referencia>/metadata/           one-row JSON description
-    snapshots/<referencia>/_built_states/      one marker row per finished state
+    snapshots/<referencia>/<build>/wide/uf=XX/...    enriched table, zstd Parquet
+    snapshots/<referencia>/<build>/cidades/          city index
+    snapshots/<referencia>/<build>/_built_states/    one marker row per finished state
+    snapshots/<referencia>/metadata/                 one-row JSON description
     pointers/version=NNNNNNNN/                 current / previous pointers
 
 Object stores have no atomic rename, so promotion never moves data: it
@@ -23,13 +23,19 @@ from pyspark.sql import functions as F
 
 from cadastra.session import path_exists
 
-POINTER_SCHEMA = "atual string, anterior string, versao long"
+POINTER_SCHEMA = "atual string, anterior string, versao long, construcao string"
 
 
 def snapshot_path(root: str, referencia: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{referencia}"
 
 
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the build that searches read, None before the first promotion."""
+    p = read_pointers(spark, root)
+    return None if p.atual is None else "/".join(filter(None, [snapshot_path(root, p.atual), p.construcao]))
+
+
 def pointers_path(root: str) -> str:
     return f"{root.rstrip('/')}/pointers"
 
@@ -39,6 +45,7 @@ class Pointers:
     atual: str | None = None
     anterior: str | None = None
     versao: int = 0
+    construcao: str | None = None  # the current publication's build
 
 
 def read_pointers(spark: SparkSession, root: str) -> Pointers:
@@ -51,22 +58,23 @@ def read_pointers(spark: SparkSession, root: str) -> Pointers:
     if not row:
         return Pointers()
     r = row[0]
-    return Pointers(r.atual, r.anterior, int(r.versao))
+    return Pointers(r.atual, r.anterior, int(r.versao), r.construcao)
 
 
 def write_pointers(spark: SparkSession, root: str, p: Pointers) -> None:
-    df = spark.createDataFrame([(p.atual, p.anterior, p.versao)], POINTER_SCHEMA)
+    df = spark.createDataFrame([(p.atual, p.anterior, p.versao, p.construcao)], POINTER_SCHEMA)
     df.coalesce(1).write.mode("errorifexists").json(f"{pointers_path(root)}/version={p.versao:08d}")
 
 
 def promote(spark: SparkSession, root: str, referencia: str, approved: bool,
-            before: Pointers | None = None) -> DataFrame:
-    """Make ``referencia`` current (keeping the old current as previous) when
-    the gate approved it and it is not current already.  Returns one row:
+            before: Pointers | None = None, build: str | None = None) -> DataFrame:
+    """Make a build of ``referencia`` current (keeping the old current publication
+    as previous) when the gate approved it and it is not current already.  Returns one row:
     atual_antes, atual_depois, anterior_depois, promovida."""
     before = before if before is not None else read_pointers(spark, root)
-    promoted = bool(approved) and referencia != before.atual
-    after = Pointers(referencia, before.atual, before.versao + 1) if promoted else before
+    promoted = bool(approved) and (referencia, build) != (before.atual, before.construcao)
+    previous = before.anterior if referencia == before.atual else before.atual
+    after = Pointers(referencia, previous, before.versao + 1, build) if promoted else before
     if promoted:
         write_pointers(spark, root, after)
     return spark.createDataFrame(

@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 
 REGISTRY_TABLES = ("estabelecimentos", "empresas", "simples", "municipios", "cnaes",
-                   "publicacoes", "linhas_brutas", "vistos", "eventos", "tentativas")
+                   "publicacoes", "linhas_brutas", "vistos", "eventos", "tentativas",
+                   "usuarios", "sessoes", "codigos")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
