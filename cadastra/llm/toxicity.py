@@ -3,7 +3,8 @@
 Training follows the regularised leader with per-coordinate rates (FTRL-proximal).
 Its L1 term leaves most weights at zero, so the model is a short list of features
 that every task can hold.  A text's features are the distinct words, word pairs and
-pairs with one word between that occur anywhere in it.
+pairs with one word between that occur anywhere in it, and the distinct beginnings
+of words, which stand for all endings of a word in inflected languages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from cadastra.llm.words import ALPHANUMERIC, mix, texts_of, word_hashes
 
 BITS = 22
+#: Bytes that make the beginning of a word.
+STEM = 5
 #: Labelled rows that training looks at, at most about so many.
 TRAINING_ROWS = 20_000
 EPOCHS = 3
@@ -35,6 +38,8 @@ def _features(texts: list[bytes]):
     text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(bounds))
     shift = np.uint64(64 - BITS)
     yield text, (words >> shift).astype(np.int64)
+    stems, _ = word_hashes(texts, ALPHANUMERIC, lead=STEM)
+    yield text, (mix(stems + np.uint64(STEM)) >> shift).astype(np.int64)
     for gap in (1, 2):
         if len(words) > gap:
             same = text[gap:] == text[:-gap]

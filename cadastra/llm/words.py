@@ -46,10 +46,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, lead: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in reading order, and where each text's words begin.
 
-    ``inside`` marks the bytes that belong to words.  The second array has one
+    ``inside`` marks the bytes that belong to words, of which only the first ``lead``
+    count if given.  The second array has one
     more entry than there are texts.  A word's hash is a polynomial in its
     bytes, taken from running sums over a window of the batch; windows end
     between words, so that a text of any length needs a fixed amount of memory
@@ -70,6 +71,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED) -> tuple[np.nda
         np.cumsum((data[begin:begin + length].astype(np.uint64) + np.uint64(1)) * _powers(MULTIPLIER, size)[:length],
                   out=sums[1:])
         s, e = starts[first:last] - begin, ends[first:last] - begin
+        e = e if lead is None else np.minimum(e, s + lead)
         hashes[first:last] = (sums[e] - sums[s]) * _powers(INVERSE, size)[s]
         first = last
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
