@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 REMEMBERED = 1_200_000
 LONGEST = 40
 #: Bytes of text that are encoded at a time, if no single text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 #: A blank that no word follows.  Such blanks can't be cut one by one.  (RE2's \s is ASCII only.)
 _WIDE_GAP = r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
@@ -47,15 +47,18 @@ class Encoder:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words that follow a blank."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
-        self.known.update(zip(new, self._whole([" " + w for w in new])))
-        ids = list(map(self.known.__getitem__, words))
-        for w in new:
-            if len(w) > LONGEST:
-                del self.known[w]
+        """Ids of distinct words that follow a blank.
+
+        Frequent words come early, so a full memory stays as it is.  It starts over
+        once most words are missing from it, as when the language changes.
+        """
+        missing = [w for w in words if w not in self.known]
+        new = dict(zip(missing, self._whole([" " + w for w in missing])))
+        ids = [new[w] if w in new else self.known[w] for w in words]
+        if len(self.known) + len(new) > REMEMBERED and 2 * len(new) > len(words):
+            self.known = {}
+        if len(self.known) + len(new) <= REMEMBERED:
+            self.known.update((w, x) for w, x in new.items() if len(w) <= LONGEST)
         return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
