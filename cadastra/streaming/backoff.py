@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,17 @@ def _per_key(lateness_seconds: int):
     horizon = WINDOW_SECONDS + lateness_seconds
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, newest = (list(state.get[0]), int(state.get[1])) if state.exists else ([], None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["s", "id"])
-        out = []
-        for r in pdf.itertuples(index=False):
-            s = int(r.s)
-            inside = [t for t in times if s - WINDOW_SECONDS < t < s]
-            out.append((int(r.id), key[0], len(inside), max(inside) if inside else None, s))
-            newest = s if newest is None else max(newest, s)
-            if r.falha:
-                times.append(s)
-        times = sorted(t for t in times if t > newest - horizon)
-        state.update((times, newest))
-        yield pd.DataFrame(out, columns=["id", "kind", "cnt", "last", "s"])
+        known, newest = state.get if state.exists else ([], None)
+        pdf = pd.concat(list(batches), ignore_index=True)
+        s = pdf["s"].to_numpy()
+        newest = int(s.max()) if newest is None else max(int(newest), int(s.max()))
+        times = np.sort(np.concatenate([np.asarray(known, dtype=np.int64), s[pdf["falha"].to_numpy(dtype=bool)]]))
+        before = np.searchsorted(times, s, side="left")
+        count = before - np.searchsorted(times, s - WINDOW_SECONDS, side="right")
+        last = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
+        last[count > 0] = times[before[count > 0] - 1]
+        state.update((times[times > newest - horizon].tolist(), newest))
+        yield pd.DataFrame({"id": pdf["id"], "kind": key[0], "cnt": count, "last": last, "s": s})
 
     return fn
 
