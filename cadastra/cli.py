@@ -2,7 +2,8 @@
 
 Examples::
 
-    spark-submit -m cadastra.cli refresh --tables s3://landing/tables --root s3://registry
+    spark-submit -m cadastra.cli land --archives s3://landing/2026-07 --month 2026-07 --tables s3://landing/tables-2026-07
+    spark-submit -m cadastra.cli refresh --tables s3://landing/tables-2026-07 --root s3://registry
     python -m cadastra.cli search --tables /data/tables --uf SP --cities "Sao Paulo" --limit 50
     python -m cadastra.cli export --tables /data/tables --uf SP --out /exports/sp
     python -m cadastra.cli new --tables /data/tables --uf SP --out /exports/new-sp
@@ -15,11 +16,11 @@ import argparse
 import json
 import sys
 
+from cadastra.jobs.snapshot import new_enriched
 from cadastra.operators import novelty as N
 from cadastra.operators import search as S
-from cadastra.operators.enrich import enrich
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import export, ingest, refresh
+from cadastra.plans import export, ingest, landing, refresh
 from cadastra.session import build_session
 from cadastra.sources.raw_lines import line_counts
 from cadastra.sources.tables import RegistryTables
@@ -37,6 +38,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--master", default=None, help="Spark master (leave unset under spark-submit)")
     sub = p.add_subparsers(dest="cmd", required=True)
 
+    a = sub.add_parser("land", help="turn a publication's zip archives into a new folder of tables")
+    a.add_argument("--archives", required=True, help="folder of the publication's archives")
+    a.add_argument("--month", required=True, help="the publication's month, as in 2026-07")
+    a.add_argument("--tables", required=True, help="tables folder to create")
+    a.add_argument("--former", help="tables folder of the publication before")
+
     r = sub.add_parser("refresh", help="build, gate, promote and describe the newest publication")
     r.add_argument("--tables", required=True)
     r.add_argument("--root", required=True)
@@ -71,7 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     t = RegistryTables(spark, args.tables)
 
-    if args.cmd == "refresh":
+    if args.cmd == "land":
+        landing.land_archives(spark, args.archives, args.month, args.tables,
+                              RegistryTables(spark, args.former) if args.former else None)
+    elif args.cmd == "refresh":
         out = refresh.refresh(spark, t, args.root, GateThresholds(min_rows=args.min_rows), force=args.force,
                               listing=t.table("publicacoes"))
         print(json.dumps({"referencia": out.referencia, "skipped": out.skipped,
@@ -92,11 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         export.write_csv(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args)),
                          args.out)
     elif args.cmd == "new":
-        f = _filter(args)
-        scoped = S.scope_establishments(t.current(), t.municipios, t.cnaes, f)
-        new = N.new_rows(scoped, t.previous()).drop("cnpj_numerico")
-        rows = enrich(new, t.empresas, t.simples, t.municipios, t.cnaes).filter(S.enriched_predicate(f))
-        export.write_csv(rows, args.out, order=N.newest_first())
+        export.write_csv(new_enriched(t, _filter(args)), args.out, order=N.newest_first())
     elif args.cmd == "import-raw":
         classified = ingest.import_lines(t.table("linhas_brutas"), args.out)
         for r in line_counts(classified).collect():

@@ -7,6 +7,8 @@ result reflects the stored data rather than the in-memory plan.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +96,11 @@ def export_search_csv(spark: SparkSession, tables_dir: str, filtro: S.SearchFilt
     return export.read_csv(spark, path)
 
 
-def _new_enriched(t: RegistryTables, f: S.SearchFilter) -> DataFrame:
+def new_enriched(t: RegistryTables, f: S.SearchFilter, today: _dt.date | None = None) -> DataFrame:
+    """Enriched new establishments under a search filter; those opened in the last 180 days
+    if there is no previous publication."""
     scoped = S.scope_establishments(t.current(), t.municipios, t.cnaes, f)
-    new = N.new_rows(scoped, t.previous()).drop("cnpj_numerico")
+    new = N.new_or_recent(scoped, t.previous(), today or _dt.date.today()).drop("cnpj_numerico")
     return enrich(new, t.empresas, t.simples, t.municipios, t.cnaes).filter(S.enriched_predicate(f))
 
 
@@ -104,7 +108,7 @@ def export_new_csv(spark: SparkSession, tables_dir: str, filtro: S.SearchFilter
     """Export the new-since-previous rows with the search export's columns."""
     t = RegistryTables(spark, tables_dir)
     path = scratch_path(spark, "export")
-    rows = _new_enriched(t, filtro or S.SearchFilter(uf=DEFAULT_UF))
+    rows = new_enriched(t, filtro or S.SearchFilter(uf=DEFAULT_UF))
     export.write_csv(rows, path, order=N.newest_first())
     return export.read_csv(spark, path)
 
@@ -115,7 +119,7 @@ def new_export_combined(spark: SparkSession, tables_dir: str, cidades: list[str]
     t = RegistryTables(spark, tables_dir)
     f = S.SearchFilter(cidades=cidades if cidades is not None else DEFAULT_CITIES, apenas_ativas=True)
     path = scratch_path(spark, "export")
-    export.write_csv(_new_enriched(t, f), path, order=N.newest_first())
+    export.write_csv(new_enriched(t, f), path, order=N.newest_first())
     return export.read_csv(spark, path)
 
 

@@ -56,6 +56,11 @@ def approximate_new_rows(current: DataFrame, today: _dt.date, days: int = 180) -
     return with_id(current).filter(opened >= F.date_sub(F.lit(today), days))
 
 
+def new_or_recent(current: DataFrame, previous: DataFrame, today: _dt.date) -> DataFrame:
+    """New rows, told by the opening date when there is no previous publication."""
+    return approximate_new_rows(current, today) if previous.isEmpty() else new_rows(current, previous)
+
+
 def newest_first() -> list[Column]:
     """Newest opening first; id, then company name, break ties."""
     return [F.col("data_abertura").desc_nulls_last(), F.col("cnpj_numerico").asc(),

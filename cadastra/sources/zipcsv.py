@@ -32,6 +32,7 @@ import io
 import os
 import sys
 import zipfile
+from collections import deque
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -147,17 +148,18 @@ class ZipCsvReader(DataSourceReader):
                         parts.append(MemberPartition(archive, info.filename))
         return parts
 
-    def read(self, partition: MemberPartition):
+    def read(self, partition: MemberPartition | None):
         import pyarrow as pa
         import pyarrow.csv as pacsv
 
-        bad: list[str] = []
+        if partition is None:  # no archive matches the path
+            return
+        bad: deque[str] = deque()
 
         def on_invalid(row):
             bad.append(row.text)
             return "skip"
 
-        n = len(self.fields)
         read_opts = pacsv.ReadOptions(column_names=self.fields, encoding="utf8",
                                       block_size=64 << 20)
         parse_opts = pacsv.ParseOptions(delimiter=";", quote_char='"', double_quote=True,
@@ -172,22 +174,25 @@ class ZipCsvReader(DataSourceReader):
             stream = io.BufferedReader(_Utf8Stream(raw, codec, self.chunk_bytes), buffer_size=1 << 20)
             reader = pacsv.open_csv(stream, read_options=read_opts, parse_options=parse_opts,
                                     convert_options=conv_opts)
-            yield from self._batches(reader, n, archive_name, partition.member)
+            for batch in reader:
+                yield self._rows(batch.columns, archive_name, partition.member, pa.nulls(len(batch), pa.string()))
+                if bad:
+                    yield self._rejected(bad, archive_name, partition.member)
         if bad:
-            m = len(bad)
-            cols = [pa.nulls(m, pa.string()) for _ in range(n)]
-            cols += [pa.array([archive_name] * m, pa.string()), pa.array([partition.member] * m, pa.string()),
-                     pa.array(bad, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=self.fields + EXTRA_FIELDS)
+            yield self._rejected(bad, archive_name, partition.member)
 
-    def _batches(self, reader, n: int, archive_name: str, member: str):
+    def _rows(self, columns: list, archive_name: str, member: str, corrupt):
         import pyarrow as pa
-        for batch in reader:
-            cols = [batch.column(i) for i in range(n)]
-            m = batch.num_rows
-            cols += [pa.array([archive_name] * m, pa.string()), pa.array([member] * m, pa.string()),
-                     pa.nulls(m, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=self.fields + EXTRA_FIELDS)
+
+        names = [pa.repeat(pa.scalar(x, pa.string()), len(corrupt)) for x in (archive_name, member)]
+        return pa.RecordBatch.from_arrays([*columns, *names, corrupt], names=self.fields + EXTRA_FIELDS)
+
+    def _rejected(self, bad: deque, archive_name: str, member: str):
+        """The malformed lines so far; the parser may add more meanwhile."""
+        import pyarrow as pa
+
+        texts = pa.array([bad.popleft() for _ in range(len(bad))], pa.string())
+        return self._rows([pa.nulls(len(texts), pa.string()) for _ in self.fields], archive_name, member, texts)
 
 
 class ZipCsvDataSource(DataSource):
