@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.registry import ACTIVE_STATUS, parse_yyyymmdd
 from cadastra.functions.text import root_of_key
+from cadastra.operators import changes
 from cadastra.operators import novelty as N
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.plans import monitor
 from cadastra.session import scratch_path
-from cadastra.sources.tables import RegistryTables
+from cadastra.sources.tables import RegistryTables, previous_reference
 
 DEFAULT_UF = "SP"
 DEFAULT_CITY_CODE = "7107"
@@ -107,6 +108,13 @@ def moved_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.moved(t.current(), t.previous())
 
 
+def publication_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed: establishments added, removed or altered since the previous publication, if there is one."""
+    t = RegistryTables(spark, tables_dir)
+    current = t.current().filter(previous_reference(t.estabelecimentos).isNotNull())
+    return changes.publication_changes(t.previous(), current)
+
+
 def _monitor_matching(t: RegistryTables, uf: str, municipio: str | None) -> DataFrame:
     cur = standard_filter(t.current(), uf)
     if municipio is not None:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.functions.registry import size_label
+from cadastra.functions.registry import ACTIVE_STATUS, size_label
 from cadastra.operators import reports as R
+from cadastra.operators.contacts import contact_list
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.plans import subset
 from cadastra.session import scratch_path
@@ -63,3 +64,9 @@ def geographic_subset_import(spark: SparkSession, tables_dir: str,
     imported = RegistryTables(spark, target).estabelecimentos
     newest = current_reference(t.estabelecimentos)
     return R.geographic_subset(imported.filter(F.col("referencia") == newest), wanted)
+
+
+def campaign_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every e-mail address and phone number of active establishments once, with the companies sharing it."""
+    t = RegistryTables(spark, tables_dir)
+    return contact_list(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.empresas)
