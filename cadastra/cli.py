@@ -16,8 +16,7 @@ import argparse
 import json
 import sys
 
-from cadastra.jobs.snapshot import new_enriched
-from cadastra.operators import novelty as N
+from cadastra.jobs.snapshot import export_new
 from cadastra.operators import search as S
 from cadastra.operators.quality import GateThresholds
 from cadastra.plans import export, ingest, landing, refresh
@@ -85,7 +84,8 @@ def main(argv: list[str] | None = None) -> int:
         out = refresh.refresh(spark, t, args.root, GateThresholds(min_rows=args.min_rows), force=args.force,
                               listing=t.table("publicacoes"))
         print(json.dumps({"referencia": out.referencia, "skipped": out.skipped,
-                          "summary": [r.asDict() for r in out.summary.collect()]}, default=str))
+                          "summary": [r.asDict() for r in out.summary.collect()],
+                          "failed_checks": [r.asDict() for r in out.failed]}, default=str))
     elif args.cmd == "search" and args.root:
         rows = refresh.search_current(spark, args.root, t, _filter(args))
         print(json.dumps({"total": rows.count()}))
@@ -102,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         export.write_csv(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args)),
                          args.out)
     elif args.cmd == "new":
-        export.write_csv(new_enriched(t, _filter(args)), args.out, order=N.newest_first())
+        print(json.dumps({"approximate": export_new(t, _filter(args), args.out)}))
     elif args.cmd == "import-raw":
         classified = ingest.import_lines(t.table("linhas_brutas"), args.out)
         for r in line_counts(classified).collect():

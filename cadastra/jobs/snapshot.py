@@ -80,7 +80,7 @@ def promote_snapshot(spark: SparkSession, tables_dir: str,
     snapshots.write_pointers(spark, root, before)
     target = snapshots.snapshot_path(root, newest)
     build.build_wide(spark, t, newest, target)
-    ok = refresh.approval(build.read_wide(spark, target), thresholds).collect()[0].aprovada
+    ok, _ = refresh.gate(t, newest, build.read_wide(spark, target), thresholds)
     return snapshots.promote(spark, root, newest, ok)
 
 
@@ -104,12 +104,20 @@ def new_enriched(t: RegistryTables, f: S.SearchFilter, today: _dt.date | None =
     return enrich(new, t.empresas, t.simples, t.municipios, t.cnaes).filter(S.enriched_predicate(f))
 
 
+def export_new(t: RegistryTables, f: S.SearchFilter, path: str, today: _dt.date | None = None) -> bool:
+    """Write the new establishments under a search filter, newest first.
+
+    True means that the list is approximate: without a previous publication the
+    opening date told what is new."""
+    export.write_csv(new_enriched(t, f, today), path, order=N.newest_first())
+    return t.previous().isEmpty()
+
+
 def export_new_csv(spark: SparkSession, tables_dir: str, filtro: S.SearchFilter | None = None) -> DataFrame:
     """Export the new-since-previous rows with the search export's columns."""
     t = RegistryTables(spark, tables_dir)
     path = scratch_path(spark, "export")
-    rows = new_enriched(t, filtro or S.SearchFilter(uf=DEFAULT_UF))
-    export.write_csv(rows, path, order=N.newest_first())
+    export_new(t, filtro or S.SearchFilter(uf=DEFAULT_UF), path)
     return export.read_csv(spark, path)
 
 
@@ -119,7 +127,7 @@ def new_export_combined(spark: SparkSession, tables_dir: str, cidades: list[str]
     t = RegistryTables(spark, tables_dir)
     f = S.SearchFilter(cidades=cidades if cidades is not None else DEFAULT_CITIES, apenas_ativas=True)
     path = scratch_path(spark, "export")
-    export.write_csv(new_enriched(t, f), path, order=N.newest_first())
+    export_new(t, f, path)
     return export.read_csv(spark, path)
 
 

@@ -15,7 +15,7 @@ from cadastra.operators.enrich import (
     company_side, enrich_tables, join_company_and_tax, lookup_side, tax_side,
 )
 from cadastra.operators.weights import with_weight
-from cadastra.plans import snapshots
+from cadastra.plans import build, snapshots
 from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables, current_reference
 
@@ -140,12 +140,8 @@ def row_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_gate(spark: SparkSession, tables_dir: str,
                   thresholds: quality.GateThresholds = quality.GateThresholds()) -> DataFrame:
-    """All gate checks of the current publication, reported together."""
+    """All gate checks of the current publication as stored, reported together."""
     t = RegistryTables(spark, tables_dir)
-    raw = t.current().select("cnpj_basico", "uf").withColumn("_row", F.monotonically_increasing_id())
-    wide = join_company_and_tax(raw, company_side(t.empresas).select("cnpj_basico", "razao_social"),
-                                t.simples.select("cnpj_basico"))
-    dups = quality.repeated_keys({
-        "empresas": (t.empresas, "cnpj_basico"), "simples": (t.simples, "cnpj_basico"),
-        "municipios": (t.municipios, "codigo"), "cnaes": (t.cnaes, "codigo")})
-    return quality.gate_checks(wide, raw, wide, dups, thresholds)
+    target = scratch_path(spark, "wide")
+    build.build_wide(spark, t, build.newest_reference(t), target)
+    return quality.gate_checks(build.read_wide(spark, target), t.current(), t.empresas, t.simples, t.municipios, t.cnaes, thresholds)

@@ -2,14 +2,14 @@
 
 All checks are computed in one pass over each input and reported together,
 so a failing refresh shows every problem at once; promotion is refused when
-any check fails (see :mod:`cadastra.plans.refresh`).
+a blocking check fails (see :mod:`cadastra.plans.refresh`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.operators.joins import broadcast_if_small
@@ -95,49 +95,48 @@ def row_conservation(raw: DataFrame, empresas: DataFrame, simples: DataFrame,
             .withColumn("perdidas", F.col("esperadas") - F.col("enriquecidas")))
 
 
-def gate_checks(wide: DataFrame, raw_rows: DataFrame, reached_rows: DataFrame,
-                dup_counts: DataFrame, thresholds: GateThresholds = GateThresholds()) -> DataFrame:
-    """One row per check: ``verificacao``, ``valor``, ``limite``, ``ok``.
+#: Checks that promotion needs.  Repeated keys occur in sound publications: they are reported only.
+BLOCKING = ("linhas", "ufs", "com_razao", "linhas_perdidas")
 
-    * ``wide`` -- enriched rows (``uf``, ``razao_social``);
-    * ``raw_rows`` -- raw current rows with a unique ``_row`` id;
-    * ``reached_rows`` -- ``_row`` ids present in the enriched output;
-    * ``dup_counts`` -- output of :func:`repeated_keys` (or :func:`duplicate_keys`).
+
+def lost_rows(est: DataFrame, empresas: DataFrame, simples: DataFrame, wide: DataFrame) -> DataFrame:
+    """How many rows of ``est`` are missing from the stored table ``wide`` (one row, ``perdidas``).
+
+    A row is stored once for each pair of its root's company and tax rows, so a
+    root's stored rows divided by those pairs are its establishments that arrived.
+    """
+    pairs = F.coalesce("_ne", F.lit(1)) * F.coalesce("_ns", F.lit(1))
+    arrived = F.floor(F.coalesce("_nw", F.lit(0)) / pairs)
+    per_root = rows_per_root(est, "_n")
+    for df, name in ((empresas, "_ne"), (simples, "_ns"), (wide, "_nw")):
+        per_root = per_root.join(rows_per_root(df, name), "cnpj_basico", "left")
+    return per_root.agg(F.coalesce(F.sum(F.greatest(F.col("_n") - arrived, F.lit(0))), F.lit(0)).alias("perdidas"))
+
+
+def gate_checks(wide: DataFrame, est: DataFrame, empresas: DataFrame, simples: DataFrame, municipios: DataFrame,
+                cnaes: DataFrame, thresholds: GateThresholds = GateThresholds()) -> DataFrame:
+    """All checks of a stored table, one row each: ``verificacao``, ``valor``, ``limite``, ``ok``.
+
+    ``wide`` is the table as stored and ``est`` the landed rows of its publication.
     """
     t = thresholds
-    stats = wide.agg(
-        F.count(F.lit(1)).cast("double").alias("linhas"),
-        F.countDistinct("uf").cast("double").alias("ufs"),
-        F.coalesce(F.round(F.try_divide(
-            F.count_if(F.col("razao_social").isNotNull() & (F.col("razao_social") != "")) * F.lit(100.0),
-            F.count(F.lit(1))), 1), F.lit(0.0)).alias("com_razao"))
+    named = F.count_if(F.col("razao_social") != "") * 100.0
+    repeated = {"chaves_empresas_duplicadas": (empresas, "cnpj_basico"), "chaves_simples_duplicadas": (simples, "cnpj_basico"),
+                "codigos_municipio_duplicados": (municipios, "codigo"), "codigos_cnae_duplicados": (cnaes, "codigo")}
     # one-value aggregates enter as scalar subqueries (no join of one-row frames)
-    raw = raw_rows.agg(F.count(F.lit(1)).cast("double")).scalar()
-    reached = reached_rows.select("_row").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
-    labels = {"empresas": "chaves_empresas_duplicadas", "simples": "chaves_simples_duplicadas",
-              "municipios": "codigos_municipio_duplicados", "cnaes": "codigos_cnae_duplicados"}
-    dups = dup_counts.groupBy("tabela").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    dup_rows = (dups.sparkSession.createDataFrame([(k, v) for k, v in labels.items()], "tabela string, verificacao string")
-                .join(dups, "tabela", "left")
-                .select("verificacao", F.coalesce("n", F.lit(0.0)).alias("valor"),
-                        F.lit(0.0).alias("limite")))
-    one = stats.select("*", raw.alias("linhas_raw"), reached.alias("_reached"))
-    def check(name, value, limit, is_min):
-        return F.struct(F.lit(name).alias("verificacao"), value.cast("double").alias("valor"),
-                        F.lit(float(limit)).alias("limite"), F.lit(is_min).alias("is_min"))
-
-    minima = one.select(F.explode(F.array(
-        check("linhas", F.col("linhas"), t.min_rows, True),
-        check("ufs", F.col("ufs"), t.min_states, True),
-        check("com_razao", F.col("com_razao"), t.min_named_percent, True),
-        check("linhas_raw", F.col("linhas_raw"), 0, True),
-        check("linhas_perdidas", F.col("linhas_raw") - F.col("_reached"), 0, False),
-    )).alias("c")).select("c.*")
-    exact = dup_rows.withColumn("is_min", F.lit(False))
-    allc = minima.unionByName(exact)
-    return allc.select("verificacao", "valor", "limite",
-                       F.when(F.col("is_min"), F.col("valor") >= F.col("limite"))
-                        .otherwise(F.col("valor") == F.col("limite")).alias("ok"))
+    one = wide.agg(F.count("*").alias("linhas"), F.countDistinct("uf").alias("ufs"),
+                   F.coalesce(F.try_divide(named, F.count("*")), F.lit(0.0)).alias("com_razao")).select(
+        "*", est.agg(F.count("*")).scalar().alias("linhas_raw"), lost_rows(est, empresas, simples, wide).scalar().alias("linhas_perdidas"),
+        *[repeated_keys({name: table}).agg(F.count("*")).scalar().alias(name) for name, table in repeated.items()])
+
+    def check(name: str, limit: float, ok: Column, digits: int = 0) -> Column:
+        return F.struct(F.lit(name).alias("verificacao"), F.round(F.col(name).cast("double"), digits).alias("valor"),
+                        F.lit(float(limit)).alias("limite"), ok.alias("ok"))
+
+    minima = [check(name, limit, F.col(name) >= limit, 1) for name, limit in (
+        ("linhas", t.min_rows), ("ufs", t.min_states), ("com_razao", t.min_named_percent), ("linhas_raw", 0))]
+    none = [check(name, 0, F.col(name) == 0) for name in ("linhas_perdidas", *repeated)]
+    return one.select(F.explode(F.array(*minima, *none)).alias("c")).select("c.*")
 
 
 def raise_on_failure(checks: DataFrame) -> None:

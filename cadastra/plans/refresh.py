@@ -13,15 +13,14 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators import cityindex
 from cadastra.operators import search as S
-from cadastra.operators.quality import GateThresholds
-from cadastra.operators.weights import with_weight
+from cadastra.operators.quality import BLOCKING, GateThresholds, gate_checks
 from cadastra.plans import build, snapshots
 from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables
@@ -39,48 +38,24 @@ class RefreshOutcome:
     skipped: bool
     summary: DataFrame
     promotion: DataFrame | None
+    path: str | None = None  # the build, promoted or not
+    failed: list[Row] = field(default_factory=list)  # checks that failed, blocking or not
 
 
 def per_city(wide: DataFrame) -> DataFrame:
-    """One pass over the enriched table: rows and named-company rows per
-    (uf, municipality code), with the municipality name.  Small (one row per
-    municipality and state); both the city index and the approval figures
-    are derived from it."""
-    has_name = F.col("razao_social").isNotNull() & (F.col("razao_social") != "")
+    """Rows per (uf, municipality code) with the municipality name, in one pass over
+    the enriched table: what the city index and the summary are derived from."""
     return wide.groupBy("uf", "municipio_codigo").agg(
         F.min("municipio").alias("municipio"), F.min("municipio_norm").alias("municipio_norm"),
-        F.count(F.lit(1)).alias("linhas"), F.count_if(has_name).cast("long").alias("com_razao"))
+        F.count(F.lit(1)).alias("linhas"))
 
 
-def approval_from_cities(cities: DataFrame, t: GateThresholds) -> DataFrame:
-    """Approval figures from :func:`per_city` (same result as :func:`approval`)."""
-    named = F.col("municipio").isNotNull() & (F.col("municipio") != "")
-    s = cities.agg(
-        F.sum("linhas").cast("long").alias("linhas_todas"),
-        F.coalesce(F.sum(F.when(named, F.col("linhas"))), F.lit(0)).cast("long").alias("linhas"),
-        F.count_if(named).cast("long").alias("municipios"),
-        F.count_distinct(F.when(named, F.col("uf"))).alias("ufs"),
-        F.countDistinct("uf").alias("ufs_todas"),
-        F.sum("com_razao").cast("long").alias("com_razao"))
-    ok = ((F.col("linhas_todas") >= t.min_rows) & (F.col("ufs_todas") >= t.min_states)
-          & (F.col("com_razao") * 100.0 >= F.col("linhas_todas") * t.min_named_percent))
-    return s.withColumn("aprovada", ok)
-
-
-def approval(wide: DataFrame, t: GateThresholds) -> DataFrame:
-    """One row of approval figures of an enriched table."""
-    named = F.col("municipio").isNotNull() & (F.col("municipio") != "")
-    has_name = F.col("razao_social").isNotNull() & (F.col("razao_social") != "")
-    s = wide.agg(
-        F.count(F.lit(1)).alias("linhas_todas"),
-        F.count_if(named).cast("long").alias("linhas"),
-        F.count_distinct(F.when(named, F.struct("uf", "municipio_codigo"))).alias("municipios"),
-        F.count_distinct(F.when(named, F.col("uf"))).alias("ufs"),
-        F.countDistinct("uf").alias("ufs_todas"),
-        F.count_if(has_name).alias("com_razao"))
-    ok = ((F.col("linhas_todas") >= t.min_rows) & (F.col("ufs_todas") >= t.min_states)
-          & (F.col("com_razao") * 100.0 >= F.col("linhas_todas") * t.min_named_percent))
-    return s.withColumn("aprovada", ok)
+def gate(tables: RegistryTables, referencia: str, wide: DataFrame, thresholds: GateThresholds) -> tuple[bool, list[Row]]:
+    """Whether a stored table may be promoted, and every check that failed."""
+    est = tables.estabelecimentos.filter(F.col("referencia") == referencia)
+    checks = gate_checks(wide, est, tables.empresas, tables.simples, tables.municipios, tables.cnaes, thresholds)
+    failed = checks.filter(~F.col("ok")).collect()
+    return not any(c.verificacao in BLOCKING for c in failed), failed
 
 
 class IncompletePublication(RuntimeError):
@@ -103,12 +78,6 @@ def input_signature(tables: RegistryTables) -> str:
     return files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("f"))), 256)).first()[0][:16]
 
 
-def missing_rows(tables: RegistryTables, referencia: str, stored: int) -> int:
-    """Enriched rows that the landed tables call for beyond the ``stored`` ones."""
-    rows = tables.estabelecimentos.filter(F.col("referencia") == referencia).select("cnpj_basico")
-    return (with_weight(rows, tables.empresas, tables.simples).agg(F.sum("peso")).first()[0] or 0) - stored
-
-
 def search_current(spark: SparkSession, root: str, tables: RegistryTables, f: S.SearchFilter) -> DataFrame:
     """Search the installation's current snapshot, reading only the states that the search needs."""
     path = snapshots.current_path(spark, root)
@@ -148,11 +117,13 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
              .orderBy("uf", "municipio", "municipio_codigo"))
     index.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/cidades")
     index = spark.read.parquet(f"{target}/cidades")
-    figures = approval_from_cities(cities, thresholds).collect()[0]
+    figures = cities.agg(
+        F.sum("linhas").alias("linhas_todas"), F.coalesce(F.sum(F.when(named, F.col("linhas"))), F.lit(0)).alias("linhas"),
+        F.count_if(named).alias("municipios"), F.count_distinct(F.when(named, F.col("uf"))).alias("ufs")).first()
     snapshots.write_metadata(cityindex.snapshot_metadata(index, F.lit(referencia)), root, referencia)
-    approved = bool(figures.aprovada) and missing_rows(tables, referencia, figures.linhas_todas) == 0
+    approved, failed = gate(tables, referencia, wide, thresholds)
     promotion = snapshots.promote(spark, root, referencia, approved, before, version)
     summary = spark.createDataFrame(
         [(referencia, figures.linhas, figures.linhas_todas, figures.municipios, figures.ufs,
           approved)], RESULT_SCHEMA)
-    return RefreshOutcome(referencia, False, summary, promotion)
+    return RefreshOutcome(referencia, False, summary, promotion, target, failed)

@@ -45,8 +45,10 @@ def test_publication_landed_in_full_later_is_rebuilt(spark, sf0001, root):
     assert first != second
     a, b = (build.read_wide(spark, x) for x in (first, second))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    lost = build.read_wide(spark, second).filter("uf <> 'SP'").count()
-    assert refresh.missing_rows(whole, forced.referencia, lost) > 0
+    assert {"linhas_perdidas", "linhas"}.isdisjoint(c.verificacao for c in forced.failed)
+    lost = whole.current().filter("uf = 'SP'").count()
+    approved, failed = refresh.gate(whole, forced.referencia, b.filter("uf <> 'SP'"), GateThresholds(min_rows=wanted))
+    assert not approved and {c.verificacao: c.valor for c in failed}["linhas_perdidas"] == lost > 0
 
     rows = refresh.search_current(spark, f"{root}/site", whole, SearchFilter(uf="SP"))
     found = numbered(rows).orderBy("posicao").collect()
