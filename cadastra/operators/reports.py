@@ -87,3 +87,11 @@ def geographic_subset(current: DataFrame, states: list[str]) -> DataFrame:
     sub = current.filter(F.col("uf").isin(wanted))
     return sub.groupBy("uf").agg(F.count(F.lit(1)).alias("linhas"),
                                  F.countDistinct("cnpj_basico").alias("raizes"))
+
+
+def rows_per_state(wide: DataFrame) -> DataFrame:
+    """Per state of an enriched table: rows, active ones, and those with company, municipality and activity names."""
+    named = {"com_razao": "razao_social", "com_municipio": "municipio", "com_atividade": "cnae_descricao"}
+    return wide.groupBy("uf").agg(
+        F.count("*").alias("linhas"), F.count_if(F.col("situacao_cadastral") == ACTIVE_STATUS).alias("ativas"),
+        *[F.count_if(F.col(c) != "").alias(name) for name, c in named.items()])

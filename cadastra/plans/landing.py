@@ -7,10 +7,14 @@ something to compare with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.plans.refresh import IncompletePublication
+from cadastra.operators.quality import GateThresholds
+from cadastra.plans import snapshots
+from cadastra.plans.refresh import IncompletePublication, RefreshOutcome, refresh
 from cadastra.session import scratch_path
 from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables, publication
@@ -62,3 +66,18 @@ def land_archives(spark: SparkSession, folder: str, month: str, target: str, for
         rows.write.parquet(f"{target}/{name}.parquet")
     rejected.write.parquet(f"{target}/rejeitadas.parquet")
     listing.write.parquet(f"{target}/publicacoes.parquet")
+
+
+def refresh_from_archives(spark: SparkSession, folder: str, month: str, root: str, thresholds: GateThresholds = GateThresholds(),
+                          former: RegistryTables | None = None, force: bool = False) -> RefreshOutcome | None:
+    """The whole monthly run: land the archives of ``month``, build, check and promote its snapshot.
+
+    Nothing is done, and None returned, if the month is installed already, unless
+    forced.  Each run lands the archives anew in a folder of its own under ``root``.
+    """
+    if snapshots.read_pointers(spark, root).atual == month and not force:
+        return None
+    landed = f"{root.rstrip('/')}/landed/{month}-{uuid.uuid4().hex[:8]}"
+    land_archives(spark, folder, month, landed, former)
+    tables = RegistryTables(spark, landed)
+    return refresh(spark, tables, root, thresholds, force, listing=tables.table("publicacoes"))
