@@ -4,6 +4,7 @@ Examples::
 
     spark-submit -m cadastra.cli land --archives s3://landing/2026-07 --month 2026-07 --tables s3://landing/tables-2026-07
     spark-submit -m cadastra.cli refresh --tables s3://landing/tables-2026-07 --root s3://registry
+    spark-submit -m cadastra.cli monthly --archives s3://landing/2026-07 --month 2026-07 --root s3://registry
     python -m cadastra.cli search --tables /data/tables --uf SP --cities "Sao Paulo" --limit 50
     python -m cadastra.cli export --tables /data/tables --uf SP --out /exports/sp
     python -m cadastra.cli new --tables /data/tables --uf SP --out /exports/new-sp
@@ -49,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--min-rows", type=int, default=GateThresholds().min_rows)
     r.add_argument("--force", action="store_true")
 
+    m = sub.add_parser("monthly", help="land a publication's archives and refresh from them in one run")
+    m.add_argument("--archives", required=True, help="folder of the publication's archives")
+    m.add_argument("--month", required=True, help="the publication's month, as in 2026-07")
+    m.add_argument("--root", required=True)
+    m.add_argument("--former", help="tables folder of the publication before")
+    m.add_argument("--min-rows", type=int, default=GateThresholds().min_rows)
+    m.add_argument("--force", action="store_true")
+
     helps = {"search": "count and first page of a search over the current publication",
              "export": "spreadsheet-ready CSV of a search",
              "new": "CSV of establishments new since the previous publication under a search filter"}
@@ -75,11 +84,16 @@ def main(argv: list[str] | None = None) -> int:
 
     args = p.parse_args(argv)
     spark = build_session(args.master)
+    former = RegistryTables(spark, args.former) if getattr(args, "former", None) else None
+    if args.cmd == "monthly":
+        out = landing.refresh_from_archives(spark, args.archives, args.month, args.root, GateThresholds(min_rows=args.min_rows),
+                                            former, args.force)
+        print(json.dumps({"promoted": out is not None and out.promotion.first().promovida,
+                          "failed_checks": [r.asDict() for r in out.failed] if out else []}))
+        return 0
     t = RegistryTables(spark, args.tables)
-
     if args.cmd == "land":
-        landing.land_archives(spark, args.archives, args.month, args.tables,
-                              RegistryTables(spark, args.former) if args.former else None)
+        landing.land_archives(spark, args.archives, args.month, args.tables, former)
     elif args.cmd == "refresh":
         out = refresh.refresh(spark, t, args.root, GateThresholds(min_rows=args.min_rows), force=args.force,
                               listing=t.table("publicacoes"))

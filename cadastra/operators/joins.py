@@ -27,3 +27,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     back to a shuffled join (with AQE skew splitting).
     """
     return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+
+
+def only_keys_of(rows: DataFrame, column: str, *tables: DataFrame, max_keys: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, ...]:
+    """``tables`` for a join with ``rows`` on ``column``, without the rows that can't match.
+
+    A few keys are broadcast, so that large tables are filtered where they are read
+    and hardly shuffled; with more than ``max_keys`` the tables stay as they are.
+    """
+    keys = rows.select(column).distinct()
+    if bounded_rows(keys, max_keys) > max_keys:
+        return tables
+    return tuple(t.join(F.broadcast(keys), column, "left_semi") for t in tables)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.registry import ACTIVE_STATUS, establishment_id, legacy_formatted_id, tolerant_tax_flag
 from cadastra.functions.text import fold_query, fold_text, text_or_empty
-from cadastra.operators.joins import broadcast_if_small
+from cadastra.operators.joins import broadcast_if_small, only_keys_of
 from cadastra.operators.search import resolve_activity
 
 # Column set of the first-generation CSV export, in file order.
@@ -75,7 +75,8 @@ def legacy_search(est: DataFrame, empresas: DataFrame, simples: DataFrame | None
         acts = resolve_activity(cnaes, cnae).select(F.col("codigo").alias("cnae_principal"))
         rows = rows.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
     ids = rows.select("cnpj_basico", establishment_id().alias("cnpj_numerico")).distinct()
-    flags = root_flags(simples) if simples is not None else None
+    empresas, *tax = only_keys_of(ids, "cnpj_basico", empresas, *([] if simples is None else [simples]))
+    flags = root_flags(tax[0]) if tax else None
     if flags is not None:
         ids = ids.join(flags, "cnpj_basico", "left")
         if apenas_simples:

@@ -79,7 +79,8 @@ def moved(current: DataFrame, previous: DataFrame) -> DataFrame:
         return (df.select(establishment_id().alias("cnpj_numerico"), "uf", "municipio")
                 .withColumn("lado", F.lit(tag)))
 
-    pairs = (side(previous, 0).unionByName(side(current, 1))
+    # one partitioning by id serves both aggregations
+    pairs = (side(previous, 0).unionByName(side(current, 1)).repartition("cnpj_numerico")
              .groupBy("cnpj_numerico", "uf", "municipio")
              .agg(F.max(F.col("lado") == 0).alias("antes"), F.max(F.col("lado") == 1).alias("depois")))
     pair = F.struct("uf", "municipio")

@@ -22,7 +22,7 @@ from cadastra.functions.registry import ACTIVE_STATUS
 from cadastra.functions.similarity import best_jaro_winkler, ratio_per_query_word
 from cadastra.functions.text import fold, fold_query, fold_text
 from cadastra.operators.enrich import enrich
-from cadastra.operators.joins import broadcast_if_small
+from cadastra.operators.joins import broadcast_if_small, only_keys_of
 from cadastra.session import checkpointed
 
 
@@ -326,6 +326,8 @@ def search_rows(est: DataFrame, empresas: DataFrame, simples: DataFrame,
                 municipios: DataFrame, cnaes: DataFrame, f: SearchFilter) -> DataFrame:
     """Enriched rows matching the whole filter."""
     scoped = scope_establishments(est, municipios, cnaes, f)
+    if f.city_names():
+        empresas, simples = only_keys_of(scoped, "cnpj_basico", empresas, simples)
     return enrich(scoped, empresas, simples, municipios, cnaes).filter(enriched_predicate(f))
 
 

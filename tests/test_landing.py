@@ -10,7 +10,7 @@ import pytest
 from cadastra import cli
 from cadastra.jobs.snapshot import new_enriched
 from cadastra.operators.search import SearchFilter
-from cadastra.plans import refresh
+from cadastra.plans import build, landing, refresh, snapshots
 from cadastra.sources.tables import ESTABLISHMENT_FIELDS, RegistryTables
 
 
@@ -57,6 +57,23 @@ def test_archives_become_an_installed_publication(spark):
     assert sorted(r.cnpj_basico for r in found.select("cnpj_basico").collect()) == ["00000001", "00000003"]
 
 
+def test_monthly_run_keeps_the_installed_snapshot_unless_approved(spark, capsys):
+    base = Path(tempfile.mkdtemp(prefix="cadastra-land-"))
+    june = _archives(base / "june", [_line("00000001", "20200101")])
+    july = _archives(base / "july", [_line("00000001", "20200101"), _line("00000003", "20200101")])
+    low = refresh.GateThresholds(min_rows=1, min_states=1, min_named_percent=50.0)
+    root = f"{base}/registry"
+    assert landing.refresh_from_archives(spark, june, "2026-06", root, low).promotion.first().promovida
+    assert landing.refresh_from_archives(spark, june, "2026-06", root, low) is None
+    installed = snapshots.current_path(spark, root)
+    assert cli.main(["monthly", "--archives", july, "--month", "2026-07", "--root", root]) == 0
+    out = capsys.readouterr().out
+    assert '"promoted": false' in out and '"linhas"' in out and '"ufs"' in out
+    assert snapshots.current_path(spark, root) == installed
+    done = landing.refresh_from_archives(spark, july, "2026-07", root, low)
+    assert snapshots.current_path(spark, root) == done.path and build.read_wide(spark, done.path).count() == 2
+
+
 def test_a_folder_without_establishments_is_refused(spark):
     base = Path(tempfile.mkdtemp(prefix="cadastra-land-"))
     (base / "notes.txt").write_text("no archive")
