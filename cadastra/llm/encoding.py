@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ import pyarrow.compute as pc
 #: Words that a Python worker remembers, and the longest of them.
 REMEMBERED = 1_200_000
 LONGEST = 40
+#: Words that are encoded as one text.
+TOGETHER = 10_000
+#: How byte-level vocabularies write a blank.
+_BLANK = "\u0120"
 #: Bytes of text that are encoded at a time, if no single text is longer.
 SLICE_BYTES = 8 << 20
 
@@ -42,10 +47,30 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.holds_blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.holds_blank[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _after_blanks(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a blank before it.
+
+        Many words are encoded as one text, in which only the first id of a word holds a blank.
+        """
+        out: list[bytes] = []
+        for first in range(0, len(words), TOGETHER):
+            part = words[first:first + TOGETHER]
+            ids = array("I", self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.holds_blank[np.frombuffer(ids, dtype=np.uint32)])
+            if len(starts) == len(part):
+                bounds, data = [*(4 * starts).tolist(), 4 * len(ids)], ids.tobytes()
+                out += [data[a:b] for a, b in pairwise(bounds)]
+            else:
+                out += self._whole([" " + w for w in part])
+        return out
+
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words that follow a blank.
 
@@ -53,7 +78,9 @@ class Encoder:
         once most words are missing from it, as when the language changes.
         """
         missing = [w for w in words if w not in self.known]
-        new = dict(zip(missing, self._whole([" " + w for w in missing])))
+        plain = [w for w in missing if w and not w[0].isspace()]
+        gaps = [w for w in missing if not w or w[0].isspace()]
+        new = dict(zip(plain + gaps, self._after_blanks(plain) + self._whole([" " + w for w in gaps])))
         ids = [new[w] if w in new else self.known[w] for w in words]
         if len(self.known) + len(new) > REMEMBERED and 2 * len(new) > len(words):
             self.known = {}
