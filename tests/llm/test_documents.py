@@ -141,14 +141,25 @@ def test_totals_after_repeated_and_revising_batches(spark, odd_documents, tokeni
     assert found == dict(expected)
 
 
-def test_frame_keeps_every_source_within_a_block_of_its_share(spark):
-    weights = spark.createDataFrame([("a", 50.0), ("b", 30.0), ("c", 1.0), (None, 19.0)], "source string, weight double")
-    plan = mixing.frame_schedule(weights, 200).collect()
-    frame = plan[0].frame
-    assert sorted(s for r in plan for s in r.slots) == list(range(frame))
-    for r in plan:
-        for t in range(1, frame + 1):
-            assert abs(sum(s < t for s in r.slots) - t * r.quota / frame) < 1
+@pytest.mark.parametrize("sources", [
+    {"a": (50, 900), "b": (30, 600), "c": (1, 30), None: (19, 300)},
+    {f"s{i}": (math.sqrt(2 + i ** 3), 5 * i + 3) for i in range(20)},
+    {"large": (150, 120)} | {f"s{i}": (1, 1) for i in range(1400)},
+], ids=["even", "uneven", "many"])
+def test_every_source_stays_within_a_block_of_its_weight(spark, sources):
+    weights = spark.createDataFrame([(s, float(w)) for s, (w, _) in sources.items()], "source string, weight double")
+    rows = [(i, s) for i, s in enumerate(s for s, (_, n) in sources.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    ran = defaultdict(list)
+    for r in mixing.mix(docs, weights, F.lit(1), 1).select("row.source", "position").collect():
+        ran[r.source].append(r.position)
+    assert len({p for x in ran.values() for p in x}) == len(rows)
+    total = sum(w for w, _ in sources.values())
+    for source, (weight, n) in sources.items():
+        assert len(ran[source]) == n
+        for block, position in enumerate(sorted(ran[source])):
+            # the source is furthest behind just before a block runs and furthest ahead just after it
+            assert position * weight / total - block < 1 and block + 1 - (position + 1) * weight / total < 1
 
 
 def test_mix_holds_all_rows_in_blocks(spark, odd_documents):
