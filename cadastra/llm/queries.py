@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import dedup, language, mixing, near, packing, rollup, search, sharding, tokenfile, toxicity
+from cadastra.llm import (
+    decontamination, dedup, language, mixing, near, packing, resampling, rollup, search, sharding, tokenfile, toxicity,
+)
 from cadastra.llm.encoding import tokenizer_path
 from cadastra.session import scratch_path
 
@@ -93,3 +95,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document, with at most 64 MiB of text to a shard."""
     return sharding.assign_shards(documents(spark, tables_dir), SHARD_BYTES)
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of a quarter of the documents, drawn to resemble the benchmark's texts; the others have none."""
+    return resampling.resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is passages of benchmark items, and of how many."""
+    found = decontamination.find_passages(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -6,6 +6,8 @@ texts into NumPy arrays of 64-bit word hashes without a Python step per word.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +29,42 @@ SPACED[[9, 10, 11, 12, 13, 32]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+#: Words of letters and digits in lower-case UTF-8, and what separates them.
+_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_GAP = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
+PIECE = 1 << 20
+
+
+def word_pieces(text: bytes) -> Iterator[list[bytes]]:
+    """The alphanumeric words of a whole text, with A-Z in lower case.
+
+    A long text comes in pieces that end between words, so that only the words of
+    one piece are held at a time.
+    """
+    start = 0
+    while start < len(text):
+        gap = _GAP.search(text, start + PIECE)
+        end = gap.start() if gap else len(text)
+        yield _WORD.findall(text[start:end].lower())
+        start = end
+
+
+def word_places(text: bytes) -> Iterator[tuple[int, int]]:
+    """Where each of these words begins and ends, in bytes."""
+    start = 0
+    while start < len(text):
+        gap = _GAP.search(text, start + PIECE)
+        end = gap.start() if gap else len(text)
+        for word in _WORD.finditer(text[start:end].lower()):
+            yield start + word.start(), start + word.end()
+        start = end
+
+
+def each_text(column) -> Iterator[bytes]:
+    """The column's texts as UTF-8 bytes, one at a time; null is empty."""
+    for x in column.cast(pa.binary() if column.type == pa.string() else pa.large_binary()):
+        yield x.as_py() or b""
+
 
 def texts_of(column) -> list[bytes]:
     """The column's texts as UTF-8 bytes; null is empty."""
