@@ -101,9 +101,9 @@ def main(argv: list[str] | None = None) -> int:
                           "summary": [r.asDict() for r in out.summary.collect()],
                           "failed_checks": [r.asDict() for r in out.failed]}, default=str))
     elif args.cmd == "search" and args.root:
-        rows = refresh.search_current(spark, args.root, t, _filter(args))
-        print(json.dumps({"total": rows.count()}))
-        S.page(rows, args.limit, args.offset).select("posicao", "cnpj", "razao_social", "municipio", "uf") \
+        res = refresh.search_current(spark, args.root, t, _filter(args))
+        print(json.dumps({"total": res.count(), "unresolved": [r.nome for r in res.unresolved.collect()]}))
+        res.page(args.limit, args.offset).select("posicao", "cnpj", "razao_social", "municipio", "uf") \
             .show(args.limit, truncate=False)
     elif args.cmd == "search":
         res = S.search(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args))

@@ -13,7 +13,7 @@ from cadastra.operators import changes
 from cadastra.operators import novelty as N
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.operators.joins import broadcast_if_small
-from cadastra.plans import monitor
+from cadastra.plans import history, monitor
 from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables, previous_reference
 
@@ -166,3 +166,13 @@ def new_company_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
              .groupBy("cnpj_basico").agg(F.min("razao_social").alias("razao_social")))
     return per_root.join(names, "cnpj_basico", "left").select(
         "cnpj_basico", "razao_social", "estabelecimentos", "ufs")
+
+
+def establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every publication in turn and return since and until when each distinct row was published."""
+    t = RegistryTables(spark, tables_dir)
+    root = scratch_path(spark, "history")
+    for r in t.estabelecimentos.select("referencia").distinct().orderBy("referencia").collect():
+        history.add_publication(spark, root, t.estabelecimentos.filter(F.col("referencia") == r.referencia), r.referencia)
+    return history.history(spark, root).select(
+        N.establishment_id().alias("cnpj_numerico"), "desde", "ate", "uf", "municipio", "situacao_cadastral")

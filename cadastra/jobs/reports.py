@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions.registry import ACTIVE_STATUS, size_label
+from cadastra.operators import contacts
 from cadastra.operators import reports as R
-from cadastra.operators.contacts import contact_list
 from cadastra.operators.enrich import join_company_and_tax
 from cadastra.plans import subset
 from cadastra.session import scratch_path
@@ -69,4 +69,9 @@ def geographic_subset_import(spark: SparkSession, tables_dir: str,
 def campaign_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every e-mail address and phone number of active establishments once, with the companies sharing it."""
     t = RegistryTables(spark, tables_dir)
-    return contact_list(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.empresas)
+    return contacts.contact_list(t.current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS), t.empresas)
+
+
+def contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active companies in groups that share phones or e-mail addresses."""
+    return contacts.contact_groups(RegistryTables(spark, tables_dir).current().filter(F.col("situacao_cadastral") == ACTIVE_STATUS))

@@ -43,8 +43,8 @@ def search_stored_snapshot(spark: SparkSession, tables_dir: str, filtro: S.Searc
     t = RegistryTables(spark, tables_dir)
     root = scratch_path(spark, "installation")
     refresh.refresh(spark, t, root, SAMPLE_THRESHOLDS)
-    rows = refresh.search_current(spark, root, t, filtro or S.SearchFilter(cidades=DEFAULT_CITIES[:1]))
-    return S.numbered(rows).select("posicao", "cnpj_numerico", "razao_social", "uf", "municipio_codigo")
+    found = refresh.search_current(spark, root, t, filtro or S.SearchFilter(cidades=DEFAULT_CITIES[:1]))
+    return S.numbered(found.rows).select("posicao", "cnpj_numerico", "razao_social", "uf", "municipio_codigo")
 
 
 def write_wide_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def wide_identity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_company_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legal name, size description and parsed capital, one row per joined company row."""
     t = RegistryTables(spark, tables_dir)
-    j = join_company_and_tax(t.current(), company_side(t.empresas, as_stored=True), None)
+    j = join_company_and_tax(t.current(), company_side(t.empresas), None)
     return j.select(establishment_id().alias("cnpj_numerico"), "razao_social", "porte_empresa",
                     size_label().alias("porte_desc"), "natureza_juridica",
                     parse_capital("capital_social").alias("capital_social"))

@@ -298,6 +298,19 @@ def enriched_predicate(f: SearchFilter) -> Column:
     return cond
 
 
+SUGGESTIONS = 8
+
+
+def _no_city(names: list[str], index: DataFrame) -> SearchError:
+    found = suggest_cities(index, names, SUGGESTIONS).orderBy("ordem", "municipio", "uf").collect()
+    return SearchError("no city matches " + ", ".join(names), list(dict.fromkeys(r.municipio for r in found))[:SUGGESTIONS])
+
+
+def _no_activity(term: str, cnaes: DataFrame) -> SearchError:
+    similar = [] if activity_prefix(term) is not None else suggest_activity_jaro(cnaes, term, SUGGESTIONS).collect()
+    return SearchError(f"no activity matches {term!r}", [r.descricao for r in similar])
+
+
 def scope_establishments(est: DataFrame, municipios: DataFrame, cnaes: DataFrame,
                          f: SearchFilter) -> DataFrame:
     """Apply the establishment-level part of a search (scope, cities,
@@ -310,14 +323,12 @@ def scope_establishments(est: DataFrame, municipios: DataFrame, cnaes: DataFrame
     if names:
         codes = city_codes(municipios, names)
         if codes.isEmpty():
-            raise SearchError("no city matches " + ", ".join(names))
+            raise _no_city(names, index_entries(est, municipios))
         out = out.join(broadcast_if_small(codes), "municipio", "left_semi")
     if f.cnae and f.cnae.strip():
         acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
         if acts.isEmpty():
-            hints = ([] if activity_prefix(f.cnae) is not None else
-                     [r.descricao for r in suggest_activity_jaro(cnaes, f.cnae).collect()])
-            raise SearchError(f"no activity matches {f.cnae!r}", hints)
+            raise _no_activity(f.cnae, cnaes)
         out = out.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
     return out
 
@@ -378,8 +389,7 @@ def search_enriched(wide: DataFrame, municipios: DataFrame, cnaes: DataFrame, f:
     if names and index is not None:
         pairs = resolve_in_index(index, names, uf).select("uf", "municipio_codigo").collect()
         if not pairs:
-            raise SearchError("no city matches " + ", ".join(names),
-                              [r.municipio for r in suggest_cities(index, names).collect()])
+            raise _no_city(names, index)
         scoped = wide.filter(F.col("uf").isin(sorted({p.uf for p in pairs}))
                              & F.col("municipio_codigo").isin(sorted({p.municipio_codigo for p in pairs}))
                              & F.concat("uf", "municipio_codigo").isin(sorted({p.uf + p.municipio_codigo for p in pairs})))
@@ -392,7 +402,7 @@ def _cities_semi_join(wide: DataFrame, municipios: DataFrame, names: list[str])
         return wide
     codes = city_codes(municipios, names)
     if codes.isEmpty():
-        raise SearchError("no city matches " + ", ".join(names))
+        raise _no_city(names, wide.select("uf", "municipio_codigo", "municipio", "municipio_norm").filter("municipio <> ''").distinct())
     return wide.join(broadcast_if_small(codes.select(F.col("municipio").alias("municipio_codigo"))),
                      "municipio_codigo", "left_semi")
 
@@ -416,7 +426,7 @@ def _enriched_filters(wide: DataFrame, cnaes: DataFrame, f: SearchFilter) -> Dat
     if f.cnae and f.cnae.strip():
         acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
         if acts.isEmpty():
-            raise SearchError(f"no activity matches {f.cnae!r}")
+            raise _no_activity(f.cnae, cnaes)
         out = out.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
     return out
 

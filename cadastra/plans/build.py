@@ -76,10 +76,28 @@ def build_wide(spark: SparkSession, tables: RegistryTables, referencia: str, tar
 
 
 def read_wide(spark: SparkSession, target: str) -> DataFrame:
-    """The stored enriched table; ``uf`` stays text."""
+    """The stored enriched table, whole or from the parts that its list names; ``uf`` stays text."""
+    if path_exists(spark, f"{target}/partes"):
+        return read_parts(spark, target)
     return spark.read.option("basePath", f"{target}/wide").parquet(f"{target}/wide")
 
 
+def parts_of(spark: SparkSession, target: str) -> DataFrame:
+    """The list of a table's parts: ``uf``, ``parte`` and the build that wrote it, ``origem``."""
+    return spark.read.schema("uf string, parte string, origem string").parquet(f"{target}/partes")
+
+
+def read_parts(spark: SparkSession, target: str) -> DataFrame:
+    """The enriched rows of all listed parts, wherever earlier builds have left them."""
+    stored = spark.read.schema("base string").json(f"{target}/base").first().base
+    parts = parts_of(spark, target).collect()
+    schema = spark.read.parquet(f"{target}/formato").schema
+    if not parts:
+        return spark.createDataFrame([], schema)
+    paths = [f"{stored}/origem={p.origem}/uf={p.uf}/parte={p.parte}" for p in parts]
+    return spark.read.schema(schema).option("basePath", stored).parquet(*paths).select(schema.names)
+
+
 def newest_reference(tables: RegistryTables) -> str | None:
     row = tables.estabelecimentos.agg(F.max("referencia").alias("r")).collect()[0]
     return row.r

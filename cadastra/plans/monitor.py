@@ -30,7 +30,9 @@ def latest_seen(spark: SparkSession, root: str, initial: DataFrame | None = None
     path = f"{root}/seen"
     if not path_exists(spark, path):
         base = initial if initial is not None else spark.createDataFrame([], SEEN_SCHEMA)
-        return N.seen_roots(base), 0
+        # formatted ids become roots; a root's letter stays
+        root_of_id = F.substring(F.translate("chave", "./-", ""), 1, 8)
+        return base.select("id_busca", root_of_id.alias("chave")).distinct(), 0
     versions = spark.read.schema(SEEN_SCHEMA + ", version long").parquet(path)
     v = versions.agg(F.max("version")).collect()[0][0]
     return versions.filter(F.col("version") == v).select("id_busca", "chave"), int(v)

@@ -42,6 +42,10 @@ class RefreshOutcome:
     failed: list[Row] = field(default_factory=list)  # checks that failed, blocking or not
 
 
+def summary_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
 def per_city(wide: DataFrame) -> DataFrame:
     """Rows per (uf, municipality code) with the municipality name, in one pass over
     the enriched table: what the city index and the summary are derived from."""
@@ -78,13 +82,14 @@ def input_signature(tables: RegistryTables) -> str:
     return files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("f"))), 256)).first()[0][:16]
 
 
-def search_current(spark: SparkSession, root: str, tables: RegistryTables, f: S.SearchFilter) -> DataFrame:
+def search_current(spark: SparkSession, root: str, tables: RegistryTables, f: S.SearchFilter) -> S.SearchResult:
     """Search the installation's current snapshot, reading only the states that the search needs."""
     path = snapshots.current_path(spark, root)
     if path is None:
         raise RuntimeError(f"no publication is installed in {root}")
-    return S.search_enriched(build.read_wide(spark, path), tables.municipios, tables.cnaes, f,
-                             spark.read.parquet(f"{path}/cidades"))
+    index = spark.read.parquet(f"{path}/cidades")
+    rows = S.search_enriched(build.read_wide(spark, path), tables.municipios, tables.cnaes, f, index)
+    return S.SearchResult(rows, S.unresolved_in_index(index, f.city_names(), f.normalized_uf()))
 
 
 def refresh(spark: SparkSession, tables: RegistryTables, root: str,
@@ -102,8 +107,7 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
     if referencia is not None and listing is not None and not installable(listing, referencia):
         raise IncompletePublication(f"publication {referencia} has no establishment archives in the listing")
     if referencia is None or (referencia == before.atual and not force):
-        empty = spark.createDataFrame([], RESULT_SCHEMA)
-        return RefreshOutcome(referencia, True, empty, None)
+        return RefreshOutcome(referencia, True, summary_of(spark, []), None)
     version = input_signature(tables) + (f"-{uuid.uuid4().hex[:8]}" if force else "")
     target = f"{snapshots.snapshot_path(root, referencia)}/{version}"
     build.build_wide(spark, tables, referencia, target, resume=resume)
@@ -120,10 +124,8 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
     figures = cities.agg(
         F.sum("linhas").alias("linhas_todas"), F.coalesce(F.sum(F.when(named, F.col("linhas"))), F.lit(0)).alias("linhas"),
         F.count_if(named).alias("municipios"), F.count_distinct(F.when(named, F.col("uf"))).alias("ufs")).first()
-    snapshots.write_metadata(cityindex.snapshot_metadata(index, F.lit(referencia)), root, referencia)
+    snapshots.write_metadata(cityindex.snapshot_metadata(index, F.lit(referencia)), root, referencia, version)
     approved, failed = gate(tables, referencia, wide, thresholds)
     promotion = snapshots.promote(spark, root, referencia, approved, before, version)
-    summary = spark.createDataFrame(
-        [(referencia, figures.linhas, figures.linhas_todas, figures.municipios, figures.ufs,
-          approved)], RESULT_SCHEMA)
+    summary = summary_of(spark, [(referencia, figures.linhas, figures.linhas_todas, figures.municipios, figures.ufs, approved)])
     return RefreshOutcome(referencia, False, summary, promotion, target, failed)

@@ -5,7 +5,7 @@ Layout under an installation root::
     snapshots/<referencia>/<build>/wide/uf=XX/...    enriched table, zstd Parquet
     snapshots/<referencia>/<build>/cidades/          city index
     snapshots/<referencia>/<build>/_built_states/    one marker row per finished state
-    snapshots/<referencia>/metadata/                 one-row JSON description
+    snapshots/<referencia>/<build>/metadata/         one-row JSON description
     pointers/version=NNNNNNNN/                 current / previous pointers
 
 Object stores have no atomic rename, so promotion never moves data: it
@@ -33,7 +33,7 @@ def snapshot_path(root: str, referencia: str) -> str:
 def current_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the build that searches read, None before the first promotion."""
     p = read_pointers(spark, root)
-    return None if p.atual is None else "/".join(filter(None, [snapshot_path(root, p.atual), p.construcao]))
+    return None if p.atual is None else build_path(root, p.atual, p.construcao)
 
 
 def pointers_path(root: str) -> str:
@@ -61,6 +61,15 @@ def read_pointers(spark: SparkSession, root: str) -> Pointers:
     return Pointers(r.atual, r.anterior, int(r.versao), r.construcao)
 
 
+def installed_build(spark: SparkSession, root: str, referencia: str) -> str | None:
+    """The build that was installed last for ``referencia``, whether or not another publication is current now."""
+    path = pointers_path(root)
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.schema(POINTER_SCHEMA).json(path).filter(F.col("atual") == referencia).orderBy(F.desc("versao")).first()
+    return row and row.construcao
+
+
 def write_pointers(spark: SparkSession, root: str, p: Pointers) -> None:
     df = spark.createDataFrame([(p.atual, p.anterior, p.versao, p.construcao)], POINTER_SCHEMA)
     df.coalesce(1).write.mode("errorifexists").json(f"{pointers_path(root)}/version={p.versao:08d}")
@@ -82,14 +91,23 @@ def promote(spark: SparkSession, root: str, referencia: str, approved: bool,
         "atual_antes string, atual_depois string, anterior_depois string, promovida boolean")
 
 
-def write_metadata(meta: DataFrame, root: str, referencia: str) -> None:
-    meta.coalesce(1).write.mode("overwrite").json(f"{snapshot_path(root, referencia)}/metadata")
+def build_path(root: str, referencia: str, build: str | None) -> str:
+    return "/".join(filter(None, [snapshot_path(root, referencia), build]))
+
+
+def write_metadata(meta: DataFrame, root: str, referencia: str, build: str | None = None) -> None:
+    meta.coalesce(1).write.mode("overwrite").json(f"{build_path(root, referencia, build)}/metadata")
 
 
 def read_metadata(spark: SparkSession, root: str, referencia: str) -> DataFrame:
-    """Snapshot metadata; no row when missing or unreadable."""
+    """Metadata of the build installed last for ``referencia``; no row when missing or unreadable."""
+    return read_description(spark, build_path(root, referencia, installed_build(spark, root, referencia)))
+
+
+def read_description(spark: SparkSession, target: str) -> DataFrame:
+    """The metadata in one build's folder; no row when missing or unreadable."""
     schema = "referencia string, linhas long, municipios long, ufs long, atualizada_em string"
-    path = f"{snapshot_path(root, referencia)}/metadata"
+    path = f"{target}/metadata"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema + ", _corrupt string").option("mode", "PERMISSIVE") \

@@ -30,6 +30,7 @@ import fnmatch
 import glob
 import io
 import os
+import re
 import sys
 import zipfile
 from collections import deque
@@ -53,7 +54,7 @@ LAYOUTS = {
     "MUNICCSV": LOOKUP_FIELDS,
     "CNAECSV": LOOKUP_FIELDS,
 }
-EXTRA_FIELDS = ["_arquivo", "_membro", "_corrupt"]
+EXTRA_FIELDS = ["_arquivo", "_membro", "_corrupt", "_caminho"]
 
 
 def schema_for(layout: str) -> StructType:
@@ -72,6 +73,10 @@ def detect_encoding(head: bytes) -> tuple[str, int]:
 
 
 def _expand(path: str) -> list[str]:
+    """The archives that ``path`` names: one, a pattern, or several of them in lines."""
+    if "\n" in path:
+        return [x for line in path.split("\n") for x in _expand(line)]
+    path = re.sub("^file:/*", "/", path)
     if any(ch in path for ch in "*?["):
         if "://" in path:
             import pyarrow.fs as pafs
@@ -167,32 +172,34 @@ class ZipCsvReader(DataSourceReader):
                                         ignore_empty_lines=True, invalid_row_handler=on_invalid)
         conv_opts = pacsv.ConvertOptions(column_types={c: pa.string() for c in self.fields},
                                          strings_can_be_null=False, quoted_strings_can_be_null=False)
-        archive_name = os.path.basename(partition.archive)
+        source = (os.path.basename(partition.archive), partition.member, partition.archive)
         with _open(partition.archive) as f, zipfile.ZipFile(f) as z, z.open(partition.member) as raw:
             codec, mark = detect_encoding(raw.peek(4)[:4] if hasattr(raw, "peek") else b"")
             raw.read(mark)
             stream = io.BufferedReader(_Utf8Stream(raw, codec, self.chunk_bytes), buffer_size=1 << 20)
+            if not stream.peek(1):  # an empty member has no rows
+                return
             reader = pacsv.open_csv(stream, read_options=read_opts, parse_options=parse_opts,
                                     convert_options=conv_opts)
             for batch in reader:
-                yield self._rows(batch.columns, archive_name, partition.member, pa.nulls(len(batch), pa.string()))
+                yield self._rows(batch.columns, source, pa.nulls(len(batch), pa.string()))
                 if bad:
-                    yield self._rejected(bad, archive_name, partition.member)
+                    yield self._rejected(bad, source)
         if bad:
-            yield self._rejected(bad, archive_name, partition.member)
+            yield self._rejected(bad, source)
 
-    def _rows(self, columns: list, archive_name: str, member: str, corrupt):
+    def _rows(self, columns: list, source: tuple[str, str, str], corrupt):
         import pyarrow as pa
 
-        names = [pa.repeat(pa.scalar(x, pa.string()), len(corrupt)) for x in (archive_name, member)]
-        return pa.RecordBatch.from_arrays([*columns, *names, corrupt], names=self.fields + EXTRA_FIELDS)
+        archive, member, path = (pa.repeat(pa.scalar(x, pa.string()), len(corrupt)) for x in source)
+        return pa.RecordBatch.from_arrays([*columns, archive, member, corrupt, path], names=self.fields + EXTRA_FIELDS)
 
-    def _rejected(self, bad: deque, archive_name: str, member: str):
+    def _rejected(self, bad: deque, source: tuple[str, str, str]):
         """The malformed lines so far; the parser may add more meanwhile."""
         import pyarrow as pa
 
         texts = pa.array([bad.popleft() for _ in range(len(bad))], pa.string())
-        return self._rows([pa.nulls(len(texts), pa.string()) for _ in self.fields], archive_name, member, texts)
+        return self._rows([pa.nulls(len(texts), pa.string()) for _ in self.fields], source, texts)
 
 
 class ZipCsvDataSource(DataSource):
@@ -213,10 +220,10 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ZipCsvDataSource)
 
 
-def read_archives(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """All members of the archives matching ``path`` as all-text rows."""
+def read_archives(spark: SparkSession, path: str | list[str], layout: str) -> DataFrame:
+    """All members of the archives matching ``path``, or of all listed ones, as all-text rows."""
     register(spark)
-    return spark.read.format("registry_zip").option("layout", layout).load(path)
+    return spark.read.format("registry_zip").option("layout", layout).load(path if isinstance(path, str) else "\n".join(path))
 
 
 def read_plain_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:

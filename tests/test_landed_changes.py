@@ -50,7 +50,7 @@ def test_publication_landed_in_full_later_is_rebuilt(spark, sf0001, root):
     approved, failed = refresh.gate(whole, forced.referencia, b.filter("uf <> 'SP'"), GateThresholds(min_rows=wanted))
     assert not approved and {c.verificacao: c.valor for c in failed}["linhas_perdidas"] == lost > 0
 
-    rows = refresh.search_current(spark, f"{root}/site", whole, SearchFilter(uf="SP"))
+    rows = refresh.search_current(spark, f"{root}/site", whole, SearchFilter(uf="SP")).rows
     found = numbered(rows).orderBy("posicao").collect()
     assert [r.posicao for r in found] == list(range(1, rows.count() + 1))
     names = [(r.razao_social is None, r.razao_social or "", r.cnpj_numerico) for r in found]

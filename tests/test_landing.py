@@ -54,7 +54,7 @@ def test_archives_become_an_installed_publication(spark):
     done = refresh.refresh(spark, second, f"{base}/registry", limits, listing=second.table("publicacoes"))
     found = refresh.search_current(spark, f"{base}/registry", second, SearchFilter(cidades=["Sao Paulo"]))
     assert done.summary.first().aprovada
-    assert sorted(r.cnpj_basico for r in found.select("cnpj_basico").collect()) == ["00000001", "00000003"]
+    assert sorted(r.cnpj_basico for r in found.rows.select("cnpj_basico").collect()) == ["00000001", "00000003"]
 
 
 def test_monthly_run_keeps_the_installed_snapshot_unless_approved(spark, capsys):
