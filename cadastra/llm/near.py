@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadastra.llm.words import mix, shingle_sets, texts_of
+from cadastra.llm.words import mix, shingle_sets, text_slices
 from cadastra.operators.components import components
 from cadastra.session import scratch_path
 
@@ -31,6 +31,8 @@ SIMILARITY = 80
 #: Counters that tell rare shingles from frequent ones: a few for each frequent one suffice.
 COUNTER_BITS = 18
 _BLOCK = 4096
+#: Rarer shingles of a set that are compared to tell whether two sets have met before.
+LOOK_BACK = 3
 #: Ranges of the hash for which each set's sizes are kept.
 RANGES = 16
 
@@ -42,10 +44,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _sets(column, rows: int = 500):
-    texts = texts_of(column)
-    for first in range(0, len(texts), rows):
-        yield from shingle_sets(texts[first:first + rows])
+def _sets(column):
+    for texts in text_slices(column):
+        yield from shingle_sets(texts)
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
@@ -155,31 +156,31 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all sets that link to another one."""
     places = sets.filter("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("i", "shingle"))
-    repeated = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    places = stored(places.join(repeated.select("shingle"), "shingle").distinct())
+    typical = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(F.struct("i", "n", "node")).alias("t")).filter(
+        "low <> high").select("shingle", F.col("t.node").alias("a"), F.col("t.n").alias("m"), F.col("t.i").alias("j"))
+    places = stored(places.join(typical, "shingle").distinct())
 
     wanted = sets.join(places.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("d"))
     texts = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text")).join(
         wanted.select("node", "d.text_key", F.col("d.doc_id").alias("id")),
-        ["text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").dropDuplicates(["node"]))
+        ["text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["text_key", "id"]).select("node", "text"))
     spreads = stored(sets.filter("spread IS NOT NULL").join(texts.select("node"), "node", "left_semi").select("node", "n", "spread").dropDuplicates(["node"]))
 
-    typical = places.groupBy("shingle").agg(F.min(F.struct("i", "n", "node")).alias("t")).select(
-        "shingle", F.col("t.node").alias("a"), F.col("t.n").alias("m"), F.col("t.i").alias("j"))
-    tried = stored(places.join(typical, "shingle").filter((F.col("node") != F.col("a")) & _possible()).select(
+    tried = stored(places.filter((F.col("node") != F.col("a")) & _possible()).select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
     links = stored(_verify(tried, spreads, texts))
     roots = stored(components(links))
 
     # what is left: shingles whose documents lie in several components
-    rest = _labelled(places, roots)
+    rarer = Window.partitionBy("node").orderBy("i")
+    rest = _labelled(places.select("node", "n", "i", "shingle"), roots).withColumn(
+        "before", F.array(*[F.lag("shingle", k).over(rarer) for k in range(1, LOOK_BACK + 1)]))
     several = rest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     rest = stored(rest.join(several.select("shingle"), "shingle"))
-    # a component's documents of one size need looking at only if the best placed of them could link
-    groups = rest.groupBy("shingle", F.col("root").alias("other"), F.col("n").alias("m")).agg(F.min("i").alias("j"))
-    open_ = rest.join(groups, "shingle").filter((F.col("root") < F.col("other")) & _possible()).drop("j")
-    members = rest.select("shingle", F.col("root").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("node").alias("mate"))
-    pairs = open_.join(members, ["shingle", "other", "m"]).filter(_possible()).select(
+    # two sets meet at the first shingle that they share; where they share one just before, they have met already
+    mates = rest.select("shingle", F.col("root").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("node").alias("mate"), F.col("before").alias("previous"))
+    met = F.coalesce(F.arrays_overlap("before", "previous"), F.lit(False))
+    pairs = rest.join(mates, "shingle").filter((F.col("root") < F.col("other")) & _possible() & ~met).select(
         F.least("node", "mate").alias("a"), F.greatest("node", "mate").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     return components(links.union(_verify(pairs, spreads, texts)))
 

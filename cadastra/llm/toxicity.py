@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.llm.words import ALPHANUMERIC, mix, texts_of, word_hashes
+from cadastra.llm.words import ALPHANUMERIC, mix, text_slices, word_hashes
 
 BITS = 22
 #: Bytes that make the beginning of a word.
@@ -77,23 +77,24 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, bet
 def train(labelled: DataFrame) -> Model:
     """Fit a model to ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
-    At most about ``TRAINING_ROWS`` rows take part, chosen by a hash of their text;
-    fewer are all used.  They are read in many tasks and fitted in one.  Rows
+    At most about ``TRAINING_ROWS`` rows take part, chosen by a hash of their id and
+    text, so that copies of a text are chosen one by one; fewer are all used.  They are read in many tasks and fitted in one.  Rows
     without a label are left out; without any row every text scores a half.
     """
     rows = labelled.filter("toxic IS NOT NULL").select("text", F.col("toxic").cast("double").alias("toxic"),
-                                                       F.xxhash64("text").alias("at"))
+                                                       F.xxhash64("doc_id", "text").alias("at"))
     share = TRAINING_ROWS / max(1, rows.count())
     chosen = rows if share >= 1 else rows.filter(F.pmod("at", F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def features(batches):
         for batch in batches:
-            pairs = _distinct(_features(texts_of(batch.column("text"))))
-            ends = np.searchsorted(pairs, np.arange(len(batch) + 1) << BITS)
-            found = (pairs & ((1 << BITS) - 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("at"), batch.column("toxic"), pa.array([found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
-                ["at", "toxic", "features"])
+            rows = []
+            for texts in text_slices(batch.column("text")):
+                pairs = _distinct(_features(texts))
+                ends = np.searchsorted(pairs, np.arange(len(texts) + 1) << BITS)
+                found = (pairs & ((1 << BITS) - 1)).astype(np.int32)
+                rows += [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("toxic"), pa.array(rows, pa.binary())], ["at", "toxic", "features"])
 
     def fit(batches):
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -123,8 +124,8 @@ def with_scores(docs: DataFrame, model: Model) -> DataFrame:
         table = np.zeros(1 << BITS, dtype=np.float32)
         table[model.features] = model.weights
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(score_texts(texts_of(batch.column("row").field("text")), model, table))], ["row", "score"])
+            scores = [score_texts(texts, model, table) for texts in text_slices(batch.column("row").field("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate([np.empty(0), *scores]))], ["row", "score"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")

@@ -66,6 +66,19 @@ def each_text(column) -> Iterator[bytes]:
         yield x.as_py() or b""
 
 
+def text_slices(column, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The column's texts in lists of about ``size`` bytes, or one longer text; null is empty."""
+    out, held = [], 0
+    for text in each_text(column):
+        if out and held + len(text) > size:
+            yield out
+            out, held = [], 0
+        out.append(text)
+        held += len(text)
+    if out:
+        yield out
+
+
 def texts_of(column) -> list[bytes]:
     """The column's texts as UTF-8 bytes; null is empty."""
     return [x or b"" for x in column.cast(pa.binary() if column.type == pa.string() else pa.large_binary()).to_pylist()]
