@@ -73,13 +73,13 @@ def mix(docs: DataFrame, weights: DataFrame, size: Column, block_size: int) -> D
     the mix.  No row is dropped or repeated: when a source has run out, the others
     go on in their own proportions.  Rows without a source are a source of their
     own; a source without a positive weight raises an error, and weights of sources
-    without rows don't count.  ``docs`` is read more than once and must give its
-    rows in the same order each time, as stored tables do.
+    without rows don't count.  ``docs`` is read more than once, in whatever order
+    and splits.
     """
     chunks = 1 + docs.count() // CHUNK_ROWS
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("source"),
                        F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
-                       F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("place")).withColumn(
+                       F.xxhash64("doc_id", "source", size).alias("place")).withColumn(
         "chunk", F.pmod("place", F.lit(chunks)))
     through = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     starts = checkpointed(rows.groupBy("source", "chunk").agg(F.sum("size").alias("sum")).withColumn("end", F.sum("sum").over(through)).select(

@@ -156,24 +156,25 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all sets that link to another one."""
     places = sets.filter("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("i", "shingle"))
-    typical = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(F.struct("i", "n", "node")).alias("t")).filter(
-        "low <> high").select("shingle", F.col("t.node").alias("a"), F.col("t.n").alias("m"), F.col("t.i").alias("j"))
-    places = stored(places.join(typical, "shingle").distinct())
-
-    wanted = sets.join(places.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("d"))
-    texts = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text")).join(
-        wanted.select("node", "d.text_key", F.col("d.doc_id").alias("id")),
-        ["text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["text_key", "id"]).select("node", "text"))
+    repeated = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    places = stored(places.join(repeated.select("shingle"), "shingle").distinct())
+
+    # one text stands for each set; its copies meet where the join has brought them
+    wanted = sets.join(places.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    texts = stored(docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text")).join(
+        wanted, "text_key").groupBy("text_key").agg(F.any_value("node").alias("node"), F.any_value("text").alias("text")).select("node", "text"))
     spreads = stored(sets.filter("spread IS NOT NULL").join(texts.select("node"), "node", "left_semi").select("node", "n", "spread").dropDuplicates(["node"]))
 
-    tried = stored(places.filter((F.col("node") != F.col("a")) & _possible()).select(
+    typical = places.groupBy("shingle").agg(F.min(F.struct("i", "n", "node")).alias("t")).select(
+        "shingle", F.col("t.node").alias("a"), F.col("t.n").alias("m"), F.col("t.i").alias("j"))
+    tried = stored(places.join(typical, "shingle").filter((F.col("node") != F.col("a")) & _possible()).select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
     links = stored(_verify(tried, spreads, texts))
     roots = stored(components(links))
 
     # what is left: shingles whose documents lie in several components
     rarer = Window.partitionBy("node").orderBy("i")
-    rest = _labelled(places.select("node", "n", "i", "shingle"), roots).withColumn(
+    rest = _labelled(places, roots).withColumn(
         "before", F.array(*[F.lag("shingle", k).over(rarer) for k in range(1, LOOK_BACK + 1)]))
     several = rest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     rest = stored(rest.join(several.select("shingle"), "shingle"))

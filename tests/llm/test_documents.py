@@ -188,3 +188,17 @@ def test_shards_fit_their_limit(spark, odd_documents):
     assert not any(b.startswith(a) for a, b in itertools.pairwise(prefixes))
     whole = sharding.assign_shards(odd_documents, 1 << 30).collect()
     assert {r.shard for r in whole} == {""} and math.isclose(whole[0].shard_bytes, sum(r.n_bytes for r in whole))
+
+
+def test_mix_survives_other_splits_of_the_input(spark):
+    path = scratch_path(spark, "documents")
+    spark.range(0, 120_000, 1, 6).selectExpr("id AS doc_id", "concat('s', id % 3) AS source").write.parquet(path)
+    docs = spark.read.parquet(path)
+    mix = mixing.mix(docs, mixing.tempered_weights(docs, F.lit(1)), F.lit(1), 100)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")  # as if the cluster had changed since the mix was planned
+        assert mix.select("row.doc_id").distinct().count() == 120_000
+        assert mix.groupBy("row.source", "block").count().agg(F.max("count")).first()[0] == 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
