@@ -18,7 +18,7 @@ from cadastra.operators import search as S
 from cadastra.operators.enrich import enrich
 from cadastra.operators.legacy import LEGACY_EXPORT_COLUMNS
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import build, export, refresh, snapshots
+from cadastra.plans import build, export, refresh, snapshots, workbook
 from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables
 
@@ -153,3 +153,11 @@ def legacy_export_csv(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_UF
     path = scratch_path(spark, "export")
     export.write_legacy_csv(rows, path, LEGACY_EXPORT_COLUMNS)
     return export.read_csv(spark, path, sep=",")
+
+
+def export_workbook(spark: SparkSession, tables_dir: str, filtro: S.SearchFilter | None = None) -> DataFrame:
+    """Export a search as Excel workbooks; returns some of their columns, read back in order."""
+    path = scratch_path(spark, "workbooks")
+    workbook.write_workbooks(_search_rows(RegistryTables(spark, tables_dir), filtro or S.SearchFilter(uf=DEFAULT_UF)), path)
+    return workbook.read_workbooks(spark, path).orderBy("arquivo", "linha").select(
+        "cnpj", "razao_social", "nome_fantasia", "municipio", "cep", "optante_simples", "data_abertura", F.col("capital_social").cast("double").alias("capital_social"))
