@@ -20,10 +20,11 @@ import sys
 from cadastra.jobs.snapshot import export_new
 from cadastra.operators import search as S
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import export, ingest, landing, refresh
+from cadastra.plans import changes, export, ingest, landing, refresh, workbook
 from cadastra.session import build_session
 from cadastra.sources.raw_lines import line_counts
 from cadastra.sources.tables import RegistryTables
+from cadastra.streaming.archives import import_archives
 
 
 def _filter(args) -> S.SearchFilter:
@@ -49,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--root", required=True)
     r.add_argument("--min-rows", type=int, default=GateThresholds().min_rows)
     r.add_argument("--force", action="store_true")
+    r.add_argument("--changes", action="store_true", help="rewrite only the parts of the installed table whose companies changed")
+
+    w = sub.add_parser("import-landed", help="import every archive that has landed since the last run")
+    w.add_argument("--archives", required=True, help="landing area with a folder for each publication")
+    w.add_argument("--out", required=True)
+    w.add_argument("--checkpoint", required=True, help="folder that remembers which archives were imported")
 
     m = sub.add_parser("monthly", help="land a publication's archives and refresh from them in one run")
     m.add_argument("--archives", required=True, help="folder of the publication's archives")
@@ -77,6 +84,8 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--root", help="installation whose current snapshot to search instead of the landed tables")
         else:
             s.add_argument("--out", required=True)
+        if name == "export":
+            s.add_argument("--excel", action="store_true", help="write workbooks instead of CSV files")
 
     i = sub.add_parser("import-raw", help="parse landed raw lines per layout, quarantine bad lines")
     i.add_argument("--tables", required=True)
@@ -91,12 +100,16 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"promoted": out is not None and out.promotion.first().promovida,
                           "failed_checks": [r.asDict() for r in out.failed] if out else []}))
         return 0
+    if args.cmd == "import-landed":
+        import_archives(spark, args.archives, args.out, args.checkpoint)
+        return 0
     t = RegistryTables(spark, args.tables)
     if args.cmd == "land":
         landing.land_archives(spark, args.archives, args.month, args.tables, former)
     elif args.cmd == "refresh":
-        out = refresh.refresh(spark, t, args.root, GateThresholds(min_rows=args.min_rows), force=args.force,
-                              listing=t.table("publicacoes"))
+        limits = GateThresholds(min_rows=args.min_rows)
+        out = (changes.refresh_from_changes(spark, t, args.root, limits) if args.changes else
+               refresh.refresh(spark, t, args.root, limits, force=args.force, listing=t.table("publicacoes")))
         print(json.dumps({"referencia": out.referencia, "skipped": out.skipped,
                           "summary": [r.asDict() for r in out.summary.collect()],
                           "failed_checks": [r.asDict() for r in out.failed]}, default=str))
@@ -113,8 +126,8 @@ def main(argv: list[str] | None = None) -> int:
             .show(args.limit, truncate=False)
         res.release()
     elif args.cmd == "export":
-        export.write_csv(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args)),
-                         args.out)
+        write = workbook.write_workbooks if args.excel else export.write_csv
+        write(S.search_rows(t.current(), t.empresas, t.simples, t.municipios, t.cnaes, _filter(args)), args.out)
     elif args.cmd == "new":
         print(json.dumps({"approximate": export_new(t, _filter(args), args.out)}))
     elif args.cmd == "import-raw":
