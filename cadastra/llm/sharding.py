@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.session import checkpointed
@@ -18,6 +18,8 @@ from cadastra.session import checkpointed
 BITS = 62
 #: Bits beyond the expected depth that one pass over the documents looks at.
 SPARE = 4
+#: Parts in which the copies of one text are numbered.
+COPY_PARTS = 256
 
 
 def _prefix(depth) -> Column:
@@ -38,6 +40,22 @@ def _directory(rows: DataFrame, limit: int, used: int) -> tuple[DataFrame, int]:
     return checkpointed(cells.select("cell").join(leaves, "cell", "left").select("cell", "leaf.*")), deepest
 
 
+def _paged(copies: DataFrame, limit: int) -> DataFrame:
+    """Numbered pages for rows of equal ``h``, which are of equal size, each with as many as fit, one at least.
+
+    The rows are numbered in parts, so that one text's copies need not meet in one task.
+    """
+    rows = checkpointed(copies.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(COPY_PARTS))))
+    before = Window.partitionBy("h").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("h", "part").agg(F.count("*").alias("n")).select(
+        "h", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"), F.sum("n").over(Window.partitionBy("h")).alias("copies"))
+    fit = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest("n_bytes", F.lit(1))))
+    number = F.col("first") + F.row_number().over(Window.partitionBy("h", "part").orderBy("n_bytes")) - 1
+    return rows.join(parts, ["h", "part"]).withColumn("fit", fit).withColumn("page", F.floor(number / F.col("fit"))).select(
+        "doc_id", "n_bytes", F.concat(F.expr(f"right(lpad(bin(h), 64, '0'), {BITS})"), F.lit("-"), F.col("page").cast("string")).alias("shard"),
+        F.lit(BITS).alias("depth"), (F.least("fit", F.col("copies") - F.col("page") * F.col("fit")) * F.col("n_bytes")).alias("shard_bytes"))
+
+
 def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
     """The shard of every row of ``docs``: ``doc_id``, ``n_bytes``, ``shard``, ``depth``, ``shard_bytes``.
 
@@ -45,9 +63,7 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
     shard), and ``shard_bytes`` what its texts add up to, at most ``limit``.
     Only a single text beyond the limit makes a shard larger.  Null texts have no
     bytes.  Rows equal in id and text can't be told apart by hashing; if together
-    they exceed the limit, they are dealt at random over numbered pages
-    ``prefix-n``, twice as many as their bytes need, and ``shard_bytes`` is the
-    mean of those pages.
+    they exceed the limit, they are numbered and fill pages ``prefix-n`` in turn.
     """
     h = F.expr("shiftright(xxhash64(doc_id), 33) & 2147483647").cast("bigint")
     content = F.expr("shiftright(xxhash64(doc_id, text, 1), 33) & 2147483647").cast("bigint")
@@ -63,12 +79,7 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
         if directory.filter("depth IS NULL").isEmpty():
             break
         if deepest == BITS:
-            groups = rest.groupBy("h").agg(F.sum("n_bytes").alias("total"), F.count("*").alias("n"))
-            pages = F.when(F.col("n") == 1, 1).otherwise(F.least("n", F.ceil(2 * F.col("total") / limit)))
-            done.append(rest.join(groups, "h").withColumn("pages", pages).select(
-                "doc_id", "n_bytes", F.concat(F.expr(f"lpad(bin(h), {BITS}, '0')"), F.lit("-"),
-                                              F.floor(F.rand(7) * F.col("pages")).cast("string")).alias("shard"),
-                F.lit(BITS).alias("depth"), F.ceil(F.col("total") / F.col("pages")).alias("shard_bytes")))
+            done.append(_paged(rest, limit))
             break
         rows, used = checkpointed(rest), deepest
     return reduce(DataFrame.unionByName, done)

@@ -141,6 +141,25 @@ def test_totals_after_repeated_and_revising_batches(spark, odd_documents, tokeni
     assert found == dict(expected)
 
 
+def test_totals_stay_right_through_merges_and_failed_commits(spark):
+    def batch(tokens):
+        return rollup.changes(added=spark.createDataFrame([("a", None, "v", n) for n in tokens], "source string, lang string, tokenizer string, tokens long"))
+
+    path = scratch_path(spark, "totals")
+    assert rollup.totals(spark, path).isEmpty()
+    rollup.commit(batch([1, 2]), path, "first")
+    rollup.commit(batch([10]), path, "second")
+    rollup.merge(spark, path)
+    assert [tuple(r) for r in rollup.totals(spark, path).collect()] == [("a", None, "v", 3, 13)]
+    rollup.commit(batch([5]), path, "first")
+    rollup.commit(batch([100]), path, "third")
+    assert [tuple(r) for r in rollup.totals(spark, path).collect()] == [("a", None, "v", 3, 115)]
+    # a commit that ended halfway has written rows but no mark of success
+    batch([7]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch=third/version=00000002")
+    rollup.merge(spark, path)
+    assert [tuple(r) for r in rollup.totals(spark, path).collect()] == [("a", None, "v", 3, 115)]
+
+
 @pytest.mark.parametrize("sources", [
     {"a": (50, 900), "b": (30, 600), "c": (1, 30), None: (19, 300)},
     {f"s{i}": (math.sqrt(2 + i ** 3), 5 * i + 3) for i in range(20)},
@@ -184,12 +203,20 @@ def test_shards_fit_their_limit(spark, odd_documents):
         sizes[r.shard] += r.n_bytes
     over = [s for s, n in sizes.items() if n > 2000]
     assert len(over) <= 1 and all(sizes[r.shard] == 5000 for r in found if r.doc_id == -1)
+    assert all(r.shard_bytes == sizes[r.shard] for r in found)
     prefixes = sorted({s.partition("-")[0] for s in sizes})
     assert not any(b.startswith(a) for a, b in itertools.pairwise(prefixes))
     whole = sharding.assign_shards(odd_documents, 1 << 30).collect()
     assert {r.shard for r in whole} == {""} and math.isclose(whole[0].shard_bytes, sum(r.n_bytes for r in whole))
 
 
+def test_copies_of_a_text_fill_pages_in_turn(spark):
+    docs = spark.createDataFrame([(1, "x" * 400)] * 7 + [(2, "y" * 900)] * 3, "doc_id long, text string")
+    found = Counter((r.doc_id, r.shard, r.shard_bytes) for r in sharding.assign_shards(docs, 1000).collect())
+    assert sorted((i, size, n) for (i, _, size), n in found.items()) == [(1, 400, 1)] + [(1, 800, 2)] * 3 + [(2, 900, 1)] * 3
+    assert len({shard for _, shard, _ in found}) == 7
+
+
 def test_mix_survives_other_splits_of_the_input(spark):
     path = scratch_path(spark, "documents")
     spark.range(0, 120_000, 1, 6).selectExpr("id AS doc_id", "concat('s', id % 3) AS source").write.parquet(path)
