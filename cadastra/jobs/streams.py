@@ -45,9 +45,8 @@ def publication_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publications.processed(spark, f"{base}/state")
 
 
-def login_backoff_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = 7200) -> DataFrame:
-    """Per-attempt failures and blocked flag computed by a stateful stream."""
+def login_backoff_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-attempt failures and blocked flag, judged as attempts arrive."""
     base = scratch_path(spark, "stream-backoff")
-    backoff.run_backoff(table_stream(spark, tables_dir, "tentativas"), f"{base}/out", f"{base}/checkpoint",
-                        lateness_seconds)
-    return backoff.backoff_results(spark, f"{base}/out")
+    backoff.run_backoff(table_stream(spark, tables_dir, "tentativas"), f"{base}/state", f"{base}/checkpoint")
+    return backoff.backoff_results(spark, f"{base}/state")

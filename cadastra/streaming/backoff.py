@@ -1,93 +1,55 @@
-"""Exact per-attempt login backoff as a stateful stream.
-
-For every attempt the failures of its user, or of its address, in the
-preceding hour decide whether the attempt was blocked.  Attempts are keyed
-three ways -- trimmed user, address, and (user, address) -- and a pandas
-state function per key keeps only the failure times still inside one hour
-plus the allowed lateness, so state stays bounded by the recent failure rate
-of one key.  Each attempt yields one row per key kind; the per-batch sink
-combines them: failures = user + address - both (the union of the two sets).
+"""Login backoff of every attempt, as attempts arrive.
+
+The failures of an attempt's user or address in the hour before decide whether it
+was blocked.  Failures are kept in a log by day.  Each micro-batch reads the days
+that its attempts look back on and counts by key and hour, like the batch job, so
+neither a busy account nor an idle one leaves anything in memory.
+
+However late an attempt arrives, it is judged by the failures known by then.
+Results that are already written don't change.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cadastra.operators.events import FAILURE_THRESHOLD, MAX_WAIT_SECONDS, WINDOW_SECONDS, epoch_seconds
+from cadastra.operators.events import WINDOW_SECONDS, backoff_per_attempt
+from cadastra.session import path_exists
 from cadastra.streaming.common import latest_per_key, run_until_caught_up, write_batch
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-KEY_ROWS_SCHEMA = "id long, kind string, cnt long, last long, s long"
-STATE_SCHEMA = "times array<long>, newest long"
 RESULT_SCHEMA = "id long, falhas long, bloqueada boolean"
+FAILURE_SCHEMA = "usuario string, ip string, quando timestamp_ntz, sucesso int, dia string, batch long"
+
+
+def earlier_failures(attempts: DataFrame, path: str, batch_id: int) -> DataFrame | None:
+    """Stored failures of the days that ``attempts`` look back on, from batches before ``batch_id``."""
+    spark = attempts.sparkSession
+    if not path_exists(spark, path):
+        return None
+    seen = F.array("quando", F.col("quando") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))
+    days = attempts.select(F.explode(seen).alias("t")).select(F.date_format("t", "yyyy-MM-dd").alias("dia")).distinct().collect()
+    return spark.read.schema(FAILURE_SCHEMA).parquet(path).filter(F.col("dia").isin([d.dia for d in days]) & (F.col("batch") < batch_id))
+
+
+def backoff_handler(state: str) -> Callable[[DataFrame, int], None]:
+    """Writes results and failures of a micro-batch below ``state``; a batch that is run again replaces its own."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        attempts = batch.select("id", "usuario", "ip", F.col("quando").cast("timestamp_ntz").alias("quando"), "sucesso").persist()
+        write_batch(backoff_per_attempt(attempts, earlier_failures(attempts, f"{state}/failures", batch_id)), f"{state}/attempts", batch_id)
+        failures = attempts.filter("sucesso = 0").select("usuario", "ip", "quando", "sucesso", F.date_format("quando", "yyyy-MM-dd").alias("dia"),
+                                                         F.lit(batch_id).cast("long").alias("batch"))
+        (failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "batch").parquet(f"{state}/failures"))
+        attempts.unpersist()
+
+    return handle
+
+
+def run_backoff(attempts_stream: DataFrame, state: str, checkpoint: str) -> None:
+    run_until_caught_up(attempts_stream, backoff_handler(state), checkpoint, "append")
 
 
-def key_rows(attempts: DataFrame) -> DataFrame:
-    """One row per attempt and key kind: (kind, key, id, second, failure?)."""
-    base = attempts.select("id", F.trim("usuario").alias("u"), "ip", "sucesso",
-                           epoch_seconds(F.col("quando")).cast("long").alias("s"))
-    has_ip = F.col("ip") != ""
-    keys = F.array(
-        F.struct(F.lit("u").alias("kind"), F.col("u").alias("key")),
-        F.when(has_ip, F.struct(F.lit("i").alias("kind"), F.col("ip").alias("key"))),
-        F.when(has_ip, F.struct(F.lit("b").alias("kind"), F.concat_ws("\u0001", "u", "ip").alias("key"))))
-    return (base.select("id", "s", (F.col("sucesso") == 0).alias("falha"),
-                        F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
-            .select("k.kind", "k.key", "id", "s", "falha"))
-
-
-def _per_key(lateness_seconds: int):
-    horizon = WINDOW_SECONDS + lateness_seconds
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, newest = state.get if state.exists else ([], None)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        s = pdf["s"].to_numpy()
-        newest = int(s.max()) if newest is None else max(int(newest), int(s.max()))
-        times = np.sort(np.concatenate([np.asarray(known, dtype=np.int64), s[pdf["falha"].to_numpy(dtype=bool)]]))
-        before = np.searchsorted(times, s, side="left")
-        count = before - np.searchsorted(times, s - WINDOW_SECONDS, side="right")
-        last = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
-        last[count > 0] = times[before[count > 0] - 1]
-        state.update((times[times > newest - horizon].tolist(), newest))
-        yield pd.DataFrame({"id": pdf["id"], "kind": key[0], "cnt": count, "last": last, "s": s})
-
-    return fn
-
-
-def per_key_counts(attempts: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
-    """Streaming per (attempt, key kind) failure counts in the preceding hour."""
-    rows = key_rows(attempts)
-    return rows.groupBy("kind", "key").applyInPandasWithState(
-        _per_key(lateness_seconds), KEY_ROWS_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def combine(per_key: DataFrame) -> DataFrame:
-    """Attempt-level failures (user or address) and the blocked flag."""
-    z = F.lit(0)
-    agg = per_key.groupBy("id").agg(
-        (F.sum(F.when(F.col("kind") != "b", F.col("cnt")).otherwise(z))
-         - F.sum(F.when(F.col("kind") == "b", F.col("cnt")).otherwise(z))).cast("long").alias("falhas"),
-        F.max(F.when(F.col("kind") != "b", F.col("last"))).alias("last"), F.max("s").alias("s"))
-    wait = F.least(F.pow(F.lit(2.0), F.col("falhas") - 2), F.lit(float(MAX_WAIT_SECONDS)))
-    blocked = (F.col("falhas") >= FAILURE_THRESHOLD) & ((F.col("s") - F.col("last")) < wait)
-    return agg.select("id", "falhas", F.coalesce(blocked, F.lit(False)).alias("bloqueada"))
-
-
-def run_backoff(attempts_stream: DataFrame, out: str, checkpoint: str, lateness_seconds: int = 7200) -> None:
-    counts = per_key_counts(attempts_stream, lateness_seconds)
-    run_until_caught_up(counts, lambda df, bid: write_batch(combine(df), out, bid), checkpoint, "append")
-
-
-def backoff_results(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["id"], RESULT_SCHEMA)
+def backoff_results(spark: SparkSession, state: str) -> DataFrame:
+    return latest_per_key(spark, f"{state}/attempts", ["id"], RESULT_SCHEMA)

@@ -81,12 +81,13 @@ def test_publication_processed_once_across_restarts(spark, sf001):
     assert sorted(r.referencia for r in done) == sorted(seen)
 
 
-def test_stateful_backoff_stream_equals_batch(spark, sf001):
+def test_backoff_stream_equals_batch(spark, sf001):
     import datetime as dt
     import pyarrow.compute as pc
     from cadastra.operators.events import backoff_per_attempt
     from cadastra.streaming import backoff
-    cut = dt.datetime(2026, 4, 1)
+    # the cut lies within an hour, so that attempts look back on failures of the batch before
+    cut = dt.datetime(2026, 4, 1, 0, 20)
     stage = _staged(sf001, "tentativas", [lambda t: pc.less(t["quando"], cut),
                                           lambda t: pc.greater_equal(t["quando"], cut)])
     landing = tempfile.mkdtemp(prefix="cadastra-landing-")
@@ -95,12 +96,36 @@ def test_stateful_backoff_stream_equals_batch(spark, sf001):
     def run():
         stream = spark.readStream.schema(spark.read.parquet(f"{sf001}/tentativas.parquet").schema) \
             .option("pathGlobFilter", "tentativas-*.parquet").parquet(landing)
-        backoff.run_backoff(stream, f"{base}/out", f"{base}/ck")
+        backoff.run_backoff(stream, f"{base}/state", f"{base}/ck")
 
     _move_in(stage, 0, "tentativas", landing)
     run()
     _move_in(stage, 1, "tentativas", landing)
     run()
-    got = backoff.backoff_results(spark, f"{base}/out").collect()
+    got = backoff.backoff_results(spark, f"{base}/state").collect()
     exp = backoff_per_attempt(spark.read.parquet(f"{sf001}/tentativas.parquet")).collect()
     assert normalise(got) == normalise(exp)
+
+
+def test_backoff_counts_failures_of_earlier_batches_once(spark, tmp_path):
+    """Made-up attempts: failures just before midnight block one just after it, also when a batch runs again."""
+    import datetime as dt
+    from cadastra.streaming import backoff
+    schema = "id long, usuario string, ip string, quando timestamp_ntz, sucesso int"
+    night = dt.datetime(2026, 4, 1)
+    failures = spark.createDataFrame([(i, "ana ", f"10.0.0.{i}", night - dt.timedelta(seconds=9 - i), 0) for i in range(8)], schema)
+    after = spark.createDataFrame([(8, "ana", "", night + dt.timedelta(seconds=5), 1), (9, "rui", "10.0.0.1", night, 1),
+                                   (10, "ana", "", night + dt.timedelta(hours=3), 1)], schema)
+    handle = backoff.backoff_handler(str(tmp_path))
+    handle(failures, 0)
+    handle(after, 1)
+    handle(failures, 0)
+    handle(after, 1)
+    got = {r.id: (r.falhas, r.bloqueada) for r in backoff.backoff_results(spark, str(tmp_path)).collect()}
+    assert got == {i: (i, i >= 5) for i in range(8)} | {8: (8, True), 9: (1, False), 10: (0, False)}
+
+
+def test_many_newest_events_are_cut_in_each_task(spark, sf001):
+    from cadastra.operators.events import latest_events
+    plan = latest_events(spark.read.parquet(f"{sf001}/eventos.parquet"), 5000)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
