@@ -47,6 +47,17 @@ def search_stored_snapshot(spark: SparkSession, tables_dir: str, filtro: S.Searc
     return S.numbered(found.rows).select("posicao", "cnpj_numerico", "razao_social", "uf", "municipio_codigo")
 
 
+def search_stored_neighbourhoods(spark: SparkSession, tables_dir: str, uf: str = DEFAULT_UF, bairro: str = "jardim") -> DataFrame:
+    """Install the newest publication and find a state's establishments by part of the neighbourhood's name.
+
+    Only stored files that the substring index doesn't rule out are read."""
+    t = RegistryTables(spark, tables_dir)
+    root = scratch_path(spark, "installation")
+    refresh.refresh(spark, t, root, SAMPLE_THRESHOLDS)
+    found = refresh.search_current(spark, root, t, S.SearchFilter(uf=uf, bairro=bairro))
+    return found.rows.select("cnpj_numerico", "bairro", "municipio_codigo")
+
+
 def write_wide_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current enriched table partitioned by state; read it back."""
     t = RegistryTables(spark, tables_dir)

@@ -10,6 +10,7 @@ root::
     snapshots/<referencia>/<build>/marcas/           a fingerprint for each company and state
     snapshots/<referencia>/<build>/por_municipio/    rows by part and municipality
     snapshots/<referencia>/<build>/cidades/          city index
+    snapshots/<referencia>/<build>/trechos/          substring index of neighbourhoods
 
 A company's fingerprint covers every field that the enriched table shows of it: its
 establishments, company and tax rows, and the names of its municipalities and
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from cadastra.operators import cityindex
 from cadastra.operators.enrich import COMPANY_COLUMNS, TAX_COLUMNS, enrich, lookup_side, text_as_empty
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import build, snapshots
+from cadastra.plans import build, snapshots, substrings
 from cadastra.plans.refresh import RefreshOutcome, gate, summary_of
 from cadastra.session import path_exists
 from cadastra.sources.tables import ESTABLISHMENT_KEPT, RegistryTables
@@ -119,6 +120,12 @@ def refresh_from_changes(spark: SparkSession, tables: RegistryTables, root: str,
     if installed:
         fresh = spark.read.schema(counts).parquet(f"{installed}/por_municipio").join(F.broadcast(gone), ["uf", "parte"], "left_anti").unionByName(fresh)
     fresh.write.parquet(f"{target}/por_municipio")
+    runs = substrings.runs_by_file(table.filter(within), part_of().alias("parte"))
+    if installed and path_exists(spark, f"{installed}/trechos"):
+        runs = spark.read.parquet(f"{installed}/trechos").join(F.broadcast(gone), ["uf", "parte"], "left_anti").unionByName(runs)
+    elif installed:
+        runs = substrings.runs_by_file(table, part_of().alias("parte"))
+    substrings.write_index(runs, f"{target}/trechos")
     index = (spark.read.schema(counts).parquet(f"{target}/por_municipio").filter("municipio <> ''").groupBy("uf", "municipio_codigo")
              .agg(F.min("municipio").alias("municipio"), F.min("municipio_norm").alias("municipio_norm"), F.sum("linhas").alias("qtd_empresas")))
     index.orderBy("uf", "municipio", "municipio_codigo").write.option("compression", "zstd").parquet(f"{target}/cidades")

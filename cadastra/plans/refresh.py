@@ -5,7 +5,8 @@
 2. Unless forced, a publication already current is skipped.
 3. The enriched table is built resumably (:mod:`cadastra.plans.build`) in a folder
    named after the landed files, so that files landed anew start a new build.
-4. The city index is computed from the stored table and written beside it.
+4. The city index and the substring index of neighbourhoods are computed from the
+   stored table and written beside it.
 5. The gate runs on the stored table; promotion happens only when it passes.
 6. Metadata is written next to the snapshot.
 """
@@ -18,10 +19,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.functions.text import fold_text
 from cadastra.operators import cityindex
 from cadastra.operators import search as S
 from cadastra.operators.quality import BLOCKING, GateThresholds, gate_checks
-from cadastra.plans import build, snapshots
+from cadastra.plans import build, snapshots, substrings
+from cadastra.session import path_exists
 from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables
 
@@ -88,7 +91,10 @@ def search_current(spark: SparkSession, root: str, tables: RegistryTables, f: S.
     if path is None:
         raise RuntimeError(f"no publication is installed in {root}")
     index = spark.read.parquet(f"{path}/cidades")
-    rows = S.search_enriched(build.read_wide(spark, path), tables.municipios, tables.cnaes, f, index)
+    wide = build.read_wide(spark, path)
+    if f.bairro and f.bairro.strip() and path_exists(spark, f"{path}/trechos"):
+        wide = substrings.may_contain(wide, spark.read.parquet(f"{path}/trechos"), fold_text(f.bairro), f.normalized_uf())
+    rows = S.search_enriched(wide, tables.municipios, tables.cnaes, f, index)
     return S.SearchResult(rows, S.unresolved_in_index(index, f.city_names(), f.normalized_uf()))
 
 
@@ -121,6 +127,7 @@ def refresh(spark: SparkSession, tables: RegistryTables, root: str,
              .orderBy("uf", "municipio", "municipio_codigo"))
     index.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/cidades")
     index = spark.read.parquet(f"{target}/cidades")
+    substrings.write_index(substrings.runs_by_file(wide), f"{target}/trechos")
     figures = cities.agg(
         F.sum("linhas").alias("linhas_todas"), F.coalesce(F.sum(F.when(named, F.col("linhas"))), F.lit(0)).alias("linhas"),
         F.count_if(named).alias("municipios"), F.count_distinct(F.when(named, F.col("uf"))).alias("ufs")).first()

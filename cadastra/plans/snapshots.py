@@ -4,6 +4,7 @@ Layout under an installation root::
 
     snapshots/<referencia>/<build>/wide/uf=XX/...    enriched table, zstd Parquet
     snapshots/<referencia>/<build>/cidades/          city index
+    snapshots/<referencia>/<build>/trechos/          substring index of neighbourhoods
     snapshots/<referencia>/<build>/_built_states/    one marker row per finished state
     snapshots/<referencia>/<build>/metadata/         one-row JSON description
     pointers/version=NNNNNNNN/                 current / previous pointers
