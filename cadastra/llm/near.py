@@ -40,7 +40,7 @@ RANGES = 16
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back."""
     path = scratch_path(df.sparkSession, "near")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
