@@ -18,7 +18,7 @@ from cadastra.operators import search as S
 from cadastra.operators.enrich import enrich
 from cadastra.operators.legacy import LEGACY_EXPORT_COLUMNS
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import build, export, refresh, snapshots, workbook
+from cadastra.plans import build, clustering, export, refresh, snapshots, workbook
 from cadastra.session import scratch_path
 from cadastra.sources.tables import RegistryTables
 
@@ -58,6 +58,19 @@ def search_stored_neighbourhoods(spark: SparkSession, tables_dir: str, uf: str =
     return found.rows.select("cnpj_numerico", "bairro", "municipio_codigo")
 
 
+def search_clustered_prospects(spark: SparkSession, tables_dir: str, filtro: S.SearchFilter | None = None) -> DataFrame:
+    """Store the current enriched table clustered for prospect searches, and search it by activity, size and age.
+
+    By default: active shops and traders of one state, micro companies, opened since 2020."""
+    t = RegistryTables(spark, tables_dir)
+    target = scratch_path(spark, "wide")
+    build.write_wide(enrich(t.current(), t.empresas, t.simples, t.municipios, t.cnaes), target)
+    clustering.write_clustered(build.read_wide(spark, target), f"{target}/clustered", clustering.PROSPECT_COLUMNS)
+    wanted = filtro or S.SearchFilter(uf=DEFAULT_UF, cnae="comercio", portes=["01"], aberta_de=_dt.date(2020, 1, 1))
+    found = S.search_enriched(spark.read.parquet(f"{target}/clustered"), t.municipios, t.cnaes, wanted)
+    return found.select("cnpj_numerico", "cnae_principal", "porte_empresa", "data_abertura")
+
+
 def write_wide_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current enriched table partitioned by state; read it back."""
     t = RegistryTables(spark, tables_dir)

@@ -424,10 +424,11 @@ def _enriched_filters(wide: DataFrame, cnaes: DataFrame, f: SearchFilter) -> Dat
         cond = cond & (F.col("matriz_filial") == "1")
     out = wide.filter(cond & enriched_predicate(f))
     if f.cnae and f.cnae.strip():
-        acts = resolve_activity(cnaes, f.cnae).select(F.col("codigo").alias("cnae_principal"))
-        if acts.isEmpty():
+        # the official list has about 1,400 codes; as literals they let the scan skip row groups
+        codes = sorted({x.codigo for x in resolve_activity(cnaes, f.cnae).select("codigo").collect()})
+        if not codes:
             raise _no_activity(f.cnae, cnaes)
-        out = out.join(broadcast_if_small(acts), "cnae_principal", "left_semi")
+        out = out.filter(F.col("cnae_principal").isin(codes))
     return out
 
 
