@@ -36,10 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_in_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sequences of equal length together, in the order in which the files hold their documents."""
+    """Sequences in buckets of equal length, within each file and in the order in which the input holds their documents."""
     in_files = bool(docs.inputFiles())
     order = F.struct("_metadata.file_name", "_metadata.row_index") if in_files else F.monotonically_increasing_id()
-    return packing.pack(docs, tokenizer_path(), order=order)
+    return packing.pack(docs, tokenizer_path(), order=order).sortWithinPartitions("length", "sequence_id")
 
 
 STAGES = [
