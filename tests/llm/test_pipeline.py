@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from cadastra.llm import packing
 from cadastra.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -41,3 +42,11 @@ def test_every_stage_keeps_what_it_should(spark, tmp_path):
     for part in docs.selectExpr("_metadata.file_name AS file", "length", "sequence_id", "_metadata.row_index AS row").toPandas().sort_values("row").groupby("file"):
         order = list(zip(part[1]["length"], part[1]["sequence_id"]))
         assert order == sorted(order)
+
+
+def test_buckets_hold_one_length_each(spark, tmp_path, odd_documents, tokenizer):
+    packed = packing.pack(odd_documents.filter("doc_id IS NOT NULL"), tokenizer)
+    packing.write_buckets(packed, str(tmp_path / "buckets"))
+    stored = spark.read.parquet(str(tmp_path / "buckets"))
+    assert stored.filter("cast(bucket AS bigint) <> length OR size(ids) <> length").isEmpty()
+    assert stored.drop("bucket").exceptAll(packed).isEmpty() and stored.count() == packed.count()
