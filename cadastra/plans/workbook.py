@@ -2,17 +2,20 @@
 
 Spark turns each row into the XML of its cells; a task only adds the frame and packs
 the file.  A workbook holds as many rows as a sheet can, and the next rows go on in
-another one.  Tasks write under hidden names; the files get their names once all
-tasks have succeeded, and a failed run takes its files away again.
+another one.  Tasks write into a hidden folder of the run; the files get their place
+once all tasks have succeeded, and a failed run takes its folder away again, so that
+a task that ends late has nowhere to write to.  Workbooks are read row by row too.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+import time
 import uuid
 import zipfile
 from dataclasses import dataclass
+from itertools import groupby, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -45,6 +48,8 @@ FRAME = {
                      '<fill><patternFill patternType="gray125"/></fill></fills><borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
                      '<cellXfs count="2"><xf xfId="0"/><xf xfId="0" fontId="1" applyFont="1"/></cellXfs></styleSheet>',
 }
+#: Rows of a sheet that are read at a time.
+READ_ROWS = 5_000
 _TOP = (f'<worksheet xmlns="{_SPREADSHEET}"><sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
         '</sheetView></sheetViews><sheetData>')
 
@@ -77,18 +82,15 @@ class WorkbookWriter(DataSourceArrowWriter):
 
     def __init__(self, options: dict):
         self.folder, self.headings = options["path"], options["headings"].split("\n")
-        self.run = uuid.uuid4().hex
+        self.run = f".{uuid.uuid4().hex}"
+        fs, folder = _filesystem(self.folder)
+        fs.create_dir(f"{folder}/{self.run}")
 
     def _book(self, number: int, rows) -> tuple[str, str]:
         fs, folder = _filesystem(self.folder)
-        fs.create_dir(folder)
-        hidden, final = f"{folder}/.{self.run}-{uuid.uuid4().hex}", f"{folder}/livro-{number + 1:05d}.xlsx"
-        try:
-            with fs.open_output_stream(hidden) as f, zipfile.ZipFile(f, "w", zipfile.ZIP_DEFLATED) as z:
-                self._fill(z, rows)
-        except BaseException:  # the run may have been aborted before this task noticed
-            fs.delete_file(hidden)
-            raise
+        hidden, final = f"{folder}/{self.run}/{uuid.uuid4().hex}", f"{folder}/livro-{number + 1:05d}.xlsx"
+        with fs.open_output_stream(hidden) as f, zipfile.ZipFile(f, "w", zipfile.ZIP_DEFLATED) as z:
+            self._fill(z, rows)
         return hidden, final
 
     def _fill(self, book: zipfile.ZipFile, rows) -> None:
@@ -105,22 +107,25 @@ class WorkbookWriter(DataSourceArrowWriter):
             sheet.write(f'</sheetData><autoFilter ref="A1:{last}{n}"/></worksheet>'.encode())
 
     def write(self, iterator) -> WriterCommitMessage:
-        from itertools import groupby
-
         rows = (x for batch in iterator for x in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()))
         return _Written([self._book(number, (cells for _, cells in book)) for number, book in groupby(rows, lambda x: x[0])])
 
     def commit(self, messages) -> None:
-        fs, _ = _filesystem(self.folder)
+        fs, folder = _filesystem(self.folder)
         for hidden, final in [x for m in messages if m for x in m.files] or [self._book(0, [])]:
             fs.move(hidden, final)
+        fs.delete_dir(f"{folder}/{self.run}")
 
     def abort(self, messages) -> None:
         """Take away what this run has written, also by tasks that failed half-way."""
         fs, folder = _filesystem(self.folder)
-        for info in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
-            if info.base_name.startswith(f".{self.run}-"):
-                fs.delete_file(info.path)
+        for wait in (0.1, 1, 5, 0):
+            try:
+                return fs.delete_dir(f"{folder}/{self.run}")
+            except OSError:  # a task that still ran has just added a file
+                if not wait:
+                    raise
+                time.sleep(wait)
 
 
 class WorkbookDataSource(DataSource):
@@ -144,12 +149,10 @@ def write_workbooks(rows: DataFrame, path: str, max_rows: int = SPREADSHEET_MAX_
      .write.format("registry_workbook").option("headings", "\n".join(labels.values())).mode("append").save(path))
 
 
-def _sheet_rows(content: bytes):
+def _sheet_rows(file):
     """The rows of a workbook's sheet, as lists of texts; an empty number is None."""
-    import io
-
     tag = "{" + _SPREADSHEET + "}"
-    with zipfile.ZipFile(io.BytesIO(content)) as z, z.open(_SHEET) as sheet:
+    with zipfile.ZipFile(file) as z, z.open(_SHEET) as sheet:
         for _, row in ElementTree.iterparse(sheet):
             if row.tag == f"{tag}row":
                 yield [re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), c.findtext(f"{tag}is/{tag}t") or "")
@@ -157,17 +160,25 @@ def _sheet_rows(content: bytes):
                 row.clear()
 
 
+def workbook_batches(path: str, columns: int, size: int = READ_ROWS):
+    """File name, row number and cells of a workbook's rows below the headings, at most ``size`` rows at a time."""
+    fs, place = _filesystem(path)
+    with fs.open_input_file(place) as file:
+        rows = ((path.rsplit("/", 1)[-1], i, *row) for i, row in enumerate(_sheet_rows(file), 1) if i > 1)
+        kinds = [pa.string(), pa.int64(), *[pa.string()] * columns]
+        while part := list(islice(rows, size)):
+            yield [pa.array(x, k) for x, k in zip(zip(*part), kinds)]
+
+
 def read_workbooks(spark: SparkSession, path: str, labels: dict[str, str] = EXPORT_LABELS) -> DataFrame:
     """The cells of all workbooks in ``path`` as text, with the file (``arquivo``) and row number (``linha``) they stand in."""
     fields = ["arquivo", "linha", *labels]
 
     def read(batches):
         for batch in batches:
-            for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                rows = [(name.rsplit("/", 1)[-1], i, *row) for i, row in enumerate(_sheet_rows(content.as_py()), 1) if i > 1]
-                if rows:
-                    kinds = [pa.string(), pa.int64(), *[pa.string()] * len(labels)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], fields)
+            for name in batch.column("path").to_pylist():
+                for columns in workbook_batches(name, len(labels)):
+                    yield pa.RecordBatch.from_arrays(columns, fields)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content").mapInArrow(
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path").mapInArrow(
         read, "arquivo string, linha bigint, " + ", ".join(f"{c} string" for c in labels))

@@ -46,3 +46,12 @@ def test_an_empty_search_gives_headings_and_a_failed_run_nothing(spark):
     while (left := [p for p in Path(broken.removeprefix("file:")).glob("**/*") if p.is_file()]) and time.monotonic() < deadline:
         time.sleep(0.2)
     assert not left
+
+
+def test_a_workbook_is_read_in_parts_of_bounded_size(spark):
+    path = scratch_path(spark, "workbooks")
+    workbook.write_workbooks(_rows(spark, [f"{i:03d}" for i in range(23)]), path, labels=LABELS)
+    parts = list(workbook.workbook_batches(f"{path}/livro-00001.xlsx", len(LABELS), 10))
+    assert [len(p[0]) for p in parts] == [10, 10, 3]
+    assert [n for p in parts for n in p[2].to_pylist()] == [f"{i:03d}" for i in range(23)]
+    assert [i for p in parts for i in p[1].to_pylist()] == list(range(2, 25))
