@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.encoding import encoded_slices
 from cadastra.llm.tokenfile import id_lists
 
@@ -59,7 +60,8 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0,
                  pa.array(totals, pa.int64()), id_lists(pieces)],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    docs = docs.select("doc_id", "text")
+    return (docs if order is not None else evenly_dealt(docs)).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids array<int>").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"), "ids")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.encoding import encoded_slices
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -37,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
                 [part.column("source"), part.column("lang"), pa.array([len(x) // 4 for x in ids], pa.int64())],
                 ["source", "lang", "tokens"])
 
-    return docs.select("source", "lang", "text").mapInArrow(
+    return evenly_dealt(docs).select("source", "lang", "text").mapInArrow(
         count, "source string, lang string, tokens bigint").withColumn("tokenizer", F.lit(version))
 
 
