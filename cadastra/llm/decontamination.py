@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import each_text, word_pieces, word_places
 from cadastra.session import scratch_path
 
@@ -150,7 +151,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_p
     words and no passages; items without words are never found, and an item without
     an id marks words but isn't listed.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, evenly_dealt(docs.select("doc_id", "text"))
     path = scratch_path(spark, "patterns")
     patterns(items, window).write.parquet(path)
     wanted = spark.read.parquet(path)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import texts_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -89,7 +90,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     like any others: one stays.  An empty table gives an empty table.
     """
     row = f"row {docs.select(F.struct('*').alias('row')).schema['row'].dataType.simpleString()}"
-    best = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(
+    best = evenly_dealt(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(
         _best_of_task, f"{row}, head binary, digest binary, n_points bigint")
     return (best.repartitionByRange("head", "digest")
             .sortWithinPartitions("head", "digest", F.desc("n_points"), F.asc_nulls_last("row.doc_id"))
@@ -104,7 +105,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Rows that share both id and text are one document, so all of them are kept or
     none.  ``text_sha256`` is the digest of the normalised text.
     """
-    rows = content_digests(docs)
+    rows = content_digests(evenly_dealt(docs))
     sizes = rows.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
     stay = content_digests(deduplicate(docs.select("doc_id", "text"))).select(
         "text_sha256", F.col("doc_id").alias("keep_id"), F.col("n_points").alias("keep_points"))

@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import LOWER, MULTIPLIER, texts_of
 
 ORDER = 4
@@ -203,4 +204,4 @@ def predict_language(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return evenly_dealt(docs.select("doc_id", "text")).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import mix, shingle_sets, text_slices
 from cadastra.operators.components import components
 from cadastra.session import scratch_path
@@ -84,6 +85,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     The prefix, rarest shingle first, and the ``spread`` of the set over the ranges
     of the hash are given once for each node and task.
     """
+    docs = evenly_dealt(docs.select("doc_id", "text"))
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
     kind = docs.schema["doc_id"].dataType.simpleString()
 

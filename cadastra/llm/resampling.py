@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import each_text, word_pieces
 from cadastra.session import scratch_path
 
@@ -109,7 +110,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
     scores go to the smaller ``doc_id``, a whole number; rows without one come last.
     Rows that share an id are ranked one by one.  Null texts have no words.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, evenly_dealt(docs.select("doc_id", "text"))
     gains = bucket_gains(bucket_counts(docs, n_buckets), bucket_counts(target, n_buckets))
     path = scratch_path(spark, "resampling")
     _weights(docs, gains).withColumn("score", F.col("weight") + _noise(seed)).write.parquet(f"{path}/scores")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.dealing import evenly_dealt
 from cadastra.llm.words import ALPHANUMERIC, mix, text_slices, word_hashes
 
 BITS = 22
@@ -127,7 +128,7 @@ def with_scores(docs: DataFrame, model: Model) -> DataFrame:
             scores = [score_texts(texts, model, table) for texts in text_slices(batch.column("row").field("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate([np.empty(0), *scores]))], ["row", "score"])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = evenly_dealt(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
 
 
