@@ -1,8 +1,10 @@
 """Zip archives of headerless CSV members as a Spark data source.
 
-Spark cannot read zip archives itself, and an archive is not splittable, so
-this Python data source makes one input partition per archive member and
-parses each member inside its task with Arrow's streaming CSV reader, fed
+Spark cannot read zip archives itself, so this Python data source makes one
+input partition per archive member and parses it inside its task with Arrow's
+streaming CSV reader.  A large member is shared by several tasks: each unpacks
+what lies before its part, which takes little of the time, and parses and
+passes on only the lines that begin in it.  The reader is fed
 by a chunk-by-chunk transcoder -- the archive is never unpacked to disk, a
 member of any size is parsed in bounded memory, and the driver only reads
 the archives' directories.  Per member:
@@ -14,9 +16,6 @@ the archives' directories.  Per member:
   with NULL fields and its text in ``_corrupt``;
 * blank lines are skipped.
 
-Because one member can be much larger than the others, callers should
-repartition on their join key right after the scan.
-
 Usage::
 
     register(spark)
@@ -34,6 +33,7 @@ import re
 import sys
 import zipfile
 from collections import deque
+from itertools import pairwise
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,8 @@ LAYOUTS = {
     "MUNICCSV": LOOKUP_FIELDS,
     "CNAECSV": LOOKUP_FIELDS,
 }
+#: Tasks that share a large member, at most.
+MAX_PARTS = 16
 EXTRA_FIELDS = ["_arquivo", "_membro", "_corrupt", "_caminho"]
 
 
@@ -129,11 +131,34 @@ class _Utf8Stream(io.RawIOBase):
         return n
 
 
+class _Lines:
+    """The lines of a member that begin from ``start`` on and before ``end``, in bytes."""
+
+    def __init__(self, raw, start: int, end: int):
+        self._raw = raw
+        if start > raw.tell():
+            raw.seek(start - 1)
+            raw.readline()  # belongs to the part before
+        self._left = max(0, end - raw.tell())
+        self._open = self._left > 0  # whether the last line may go on beyond the end
+
+    def read(self, n: int) -> bytes:
+        data = self._raw.read(min(n, self._left))
+        self._left -= len(data)
+        if self._open and not self._left:
+            self._open = False
+            if not data.endswith(b"\n"):
+                data += self._raw.readline()
+        return data
+
+
 class MemberPartition(InputPartition):
-    def __init__(self, archive: str, member: str):
-        super().__init__((archive, member))
+    def __init__(self, archive: str, member: str, start: int, end: int):
+        super().__init__((archive, member, start))
         self.archive = archive
         self.member = member
+        self.start = start
+        self.end = end
 
 
 class ZipCsvReader(DataSourceReader):
@@ -143,6 +168,7 @@ class ZipCsvReader(DataSourceReader):
         self.layout = options.get("layout", "ESTABELE").upper()
         self.fields = LAYOUTS[self.layout]
         self.chunk_bytes = int(options.get("chunkBytes", 16 << 20))
+        self.part_bytes = int(options.get("partBytes", 16 << 20))
 
     def partitions(self):
         parts = []
@@ -150,7 +176,9 @@ class ZipCsvReader(DataSourceReader):
             with _open(archive) as f, zipfile.ZipFile(f) as z:
                 for info in z.infolist():
                     if not info.is_dir():
-                        parts.append(MemberPartition(archive, info.filename))
+                        n = min(MAX_PARTS, max(1, info.file_size // self.part_bytes))
+                        bounds = [info.file_size * i // n for i in range(n + 1)]
+                        parts += [MemberPartition(archive, info.filename, a, b) for a, b in pairwise(bounds)]
         return parts
 
     def read(self, partition: MemberPartition | None):
@@ -176,8 +204,12 @@ class ZipCsvReader(DataSourceReader):
         with _open(partition.archive) as f, zipfile.ZipFile(f) as z, z.open(partition.member) as raw:
             codec, mark = detect_encoding(raw.peek(4)[:4] if hasattr(raw, "peek") else b"")
             raw.read(mark)
+            if not codec.startswith("utf-16"):
+                raw = _Lines(raw, partition.start, partition.end)
+            elif partition.start:  # two bytes to a character: the first task takes the whole member
+                return
             stream = io.BufferedReader(_Utf8Stream(raw, codec, self.chunk_bytes), buffer_size=1 << 20)
-            if not stream.peek(1):  # an empty member has no rows
+            if not stream.peek(1):  # an empty part has no rows
                 return
             reader = pacsv.open_csv(stream, read_options=read_opts, parse_options=parse_opts,
                                     convert_options=conv_opts)

@@ -4,6 +4,8 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from cadastra.sources.zipcsv import read_archives, register
 
 
@@ -49,3 +51,21 @@ def test_tiny_chunks_give_the_same_rows(spark):
     b = sorted((r.codigo, r.descricao, r._membro) for r in small.collect())
     assert a == b and len(a) == 400
     assert a[0] == ("0000", "ÁÉÍÓÚ ÇÃÕ ção 0", "A.CNAECSV")
+
+
+def test_tasks_share_a_large_member(spark):
+    """Each line belongs to the part in which it begins, wherever the parts end."""
+    d = Path(tempfile.mkdtemp(prefix="cadastra-zip-"))
+    # made-up lookup rows: short and long lines, blank ones, and every tenth without its second field
+    text = "".join(f'"{i:04d}"\n\n' if i % 10 == 9 else f'"{i:04d}";"{"Ç" * (i * i % 97)}"\n' for i in range(300)).rstrip("\n")
+    _zip(d / "Cnaes.zip", {"A.CNAECSV": "﻿".encode() + text.encode(), "B.CNAECSV": "﻿".encode("utf-16-le") + text.encode("utf-16-le"),
+                           "C.CNAECSV": text.encode("latin-1")})
+    register(spark)
+    reader = spark.read.format("registry_zip").option("layout", "CNAECSV")
+    whole = reader.load(str(d / "Cnaes.zip"))
+    assert whole.rdd.getNumPartitions() == 3 and whole.count() == 900
+    for size in (1, 2000, 3001):
+        parts = reader.option("partBytes", str(size)).load(str(d / "Cnaes.zip"))
+        assert parts.rdd.getNumPartitions() > 9
+        assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+    assert parts.filter("_membro <> 'B.CNAECSV'").select(F.spark_partition_id()).distinct().count() > 9
