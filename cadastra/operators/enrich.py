@@ -13,6 +13,8 @@ by AQE skew-join handling.  The two lookups are broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,18 +78,21 @@ def lookup_side(lookup: DataFrame, key_name: str, value_name: str) -> DataFrame:
 
 def enrich(est: DataFrame, empresas: DataFrame, simples: DataFrame,
            municipios: DataFrame, cnaes: DataFrame,
-           company_as_stored: bool = False) -> DataFrame:
+           company_as_stored: bool = False, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Build the enriched (wide) rows for the given establishment rows.
 
     ``est`` should already be restricted to one publication and may be
     filtered further; filters on establishment columns are pushed below the
     joins by the optimizer.  ``company_as_stored`` keeps NULL company text as
-    NULL instead of ''.
+    NULL instead of ''.  ``arrange`` deals the joined rows out for a write before
+    labels and other derived columns make them twice as large.
     """
     # the join key passes through untouched (it is never NULL), so a stored
     # bucketing or partitioning on it is kept
     e = text_as_empty(est.select(*ESTABLISHMENT_KEPT), [c for c in ESTABLISHMENT_KEPT if c != "cnpj_basico"])
     j = join_company_and_tax(e, company_side(empresas, company_as_stored), tax_side(simples))
+    if arrange is not None:
+        j = arrange(j)
     j = (j.join(lookup_side(municipios, "municipio", "municipio_nome"), "municipio", "left")
           .join(lookup_side(cnaes, "cnae_principal", "cnae_nome"), "cnae_principal", "left"))
     return j.select(

@@ -103,8 +103,9 @@ def refresh_from_changes(spark: SparkSession, tables: RegistryTables, root: str,
     within = F.concat("uf", part_of()).isin([uf + part for uf, part in changed])
     roots = part_of().isin(sorted({part for _, part in changed}))
     est = tables.estabelecimentos.filter((F.col("referencia") == referencia) & within)
-    wide = enrich(est, tables.empresas.filter(roots), tables.simples.filter(roots), tables.municipios, tables.cnaes)
-    (wide.withColumn("parte", part_of()).hint("rebalance", "uf", "parte").sortWithinPartitions("uf", "parte", "municipio_codigo", "cnpj_numerico")
+    wide = enrich(est, tables.empresas.filter(roots), tables.simples.filter(roots), tables.municipios, tables.cnaes,
+                  arrange=lambda rows: rows.withColumn("parte", part_of()).hint("rebalance", "uf", "parte"))
+    (wide.withColumn("parte", part_of()).sortWithinPartitions("uf", "parte", "municipio_codigo", "cnpj_numerico")
      .write.option("compression", "zstd").partitionBy("uf", "parte").parquet(f"{stored}/origem={version}"))
     wide.limit(0).write.parquet(f"{target}/formato")
     spark.createDataFrame([(stored,)], "base string").coalesce(1).write.json(f"{target}/base")

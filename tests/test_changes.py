@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cadastra.operators.enrich import enrich_tables
+from cadastra.operators.enrich import enrich, enrich_tables
 from cadastra.operators.quality import GateThresholds
-from cadastra.plans import build, snapshots
+from cadastra.plans import build, changes, snapshots
 from cadastra.plans.changes import refresh_from_changes
 from cadastra.plans.refresh import search_current
 from cadastra.operators.search import SearchFilter
@@ -63,3 +63,17 @@ def test_lookups_removals_and_rejected_builds(spark, tables):
     assert not refused.promotion.first().promovida and _current(spark, root)[1] == parts
     assert refresh_from_changes(spark, fewer, root, ANY).promotion.first().promovida
     assert _same(_current(spark, root)[0], enrich_tables(fewer)) and _same(before, enrich_tables(t))
+
+
+def test_rows_are_dealt_out_without_derived_columns(spark, tables, monkeypatch):
+    """What is shuffled for the write are landed fields, not the labels and forms made from them."""
+    dealt = []
+
+    def watched(*args, arrange, **options):
+        return enrich(*args, arrange=lambda rows: dealt.append(arrange(rows)) or dealt[-1], **options)
+
+    monkeypatch.setattr(changes, "enrich", watched)
+    root, t = scratch_path(spark, "installation"), tables()
+    refresh_from_changes(spark, t, root, ANY)
+    assert len(dealt) == 1 and not {"cnpj", "cnpj_numerico", "bairro_norm", "municipio_norm", "telefone_fmt"} & set(dealt[0].columns)
+    assert _same(_current(spark, root)[0], enrich_tables(t))
