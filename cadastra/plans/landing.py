@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators.quality import GateThresholds
 from cadastra.plans import snapshots
 from cadastra.plans.refresh import IncompletePublication, RefreshOutcome, refresh
-from cadastra.session import scratch_path
 from cadastra.sources import listing as L
 from cadastra.sources.tables import RegistryTables, publication
 from cadastra.sources.zipcsv import LAYOUTS, read_archives
 
 # Archive-name prefix (also the table's name) -> layout of the archive's members.
 ARCHIVE_LAYOUTS = dict(zip(L.REGISTRY_PREFIXES, ["ESTABELE", "EMPRECSV", "SIMPLES.CSV", "MUNICCSV", "CNAECSV"]))
+REJECTED = "tabela string, arquivo string, membro string, texto string"
 
 
 def archive_listing(spark: SparkSession, folder: str, month: str) -> DataFrame:
@@ -45,17 +45,11 @@ def land_archives(spark: SparkSession, folder: str, month: str, target: str, for
     listing = archive_listing(spark, folder, month)
     if L.archives(listing).filter(F.col("prefixo") == "estabelecimentos").isEmpty():
         raise IncompletePublication(f"no establishment archives in {folder}")
-    # parsed once, one task for each member; the stored copy is read in even splits, whatever the members' sizes
-    parsed_path = scratch_path(spark, "archives")
-    rejected = None
+    rejected = spark.createDataFrame([], REJECTED)
     for name, layout in ARCHIVE_LAYOUTS.items():
-        read_archives(spark, f"{folder.rstrip('/')}/{_any_case(name)}*.[zZ][iI][pP]", layout).write.parquet(f"{parsed_path}/{name}")
-        parsed = spark.read.parquet(f"{parsed_path}/{name}")
-        bad = parsed.filter("_corrupt IS NOT NULL").select(
-            F.lit(name).alias("tabela"), F.col("_arquivo").alias("arquivo"), F.col("_membro").alias("membro"),
-            F.col("_corrupt").alias("texto"))
-        rejected = bad if rejected is None else rejected.unionByName(bad)
-        rows = parsed.filter("_corrupt IS NULL").select(*LAYOUTS[layout], F.col("_arquivo").alias("arquivo"))
+        parsed = read_archives(spark, f"{folder.rstrip('/')}/{_any_case(name)}*.[zZ][iI][pP]", layout)
+        malformed = Observation()
+        rows = parsed.observe(malformed, F.count("_corrupt").alias("linhas")).filter("_corrupt IS NULL").select(*LAYOUTS[layout], F.col("_arquivo").alias("arquivo"))
         if name == "estabelecimentos":
             rows = rows.withColumn("referencia", F.lit(month))
             if former is not None:
@@ -64,6 +58,10 @@ def land_archives(spark: SparkSession, folder: str, month: str, target: str, for
         elif name != "empresas":
             rows = rows.drop("arquivo")
         rows.write.parquet(f"{target}/{name}.parquet")
+        if malformed.get["linhas"]:  # few publications have any: only then are the archives read again for them
+            rejected = rejected.unionByName(parsed.filter("_corrupt IS NOT NULL").select(
+                F.lit(name).alias("tabela"), F.col("_arquivo").alias("arquivo"), F.col("_membro").alias("membro"),
+                F.col("_corrupt").alias("texto")))
     rejected.write.parquet(f"{target}/rejeitadas.parquet")
     listing.write.parquet(f"{target}/publicacoes.parquet")
 
