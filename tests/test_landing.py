@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from cadastra import cli
+from cadastra import cli, session
 from cadastra.jobs.snapshot import new_enriched
 from cadastra.operators.search import SearchFilter
 from cadastra.plans import build, landing, refresh, snapshots
-from cadastra.session import shared_dir
 from cadastra.sources.tables import ESTABLISHMENT_FIELDS, RegistryTables
 
 
@@ -83,13 +82,12 @@ def test_a_folder_without_establishments_is_refused(spark):
     assert not (base / "tables").exists()
 
 
-def test_parsed_lines_are_stored_once(spark):
+def test_parsed_lines_are_stored_once(spark, monkeypatch):
     """Landing writes the tables themselves, without a copy of all lines beside them."""
     base = Path(tempfile.mkdtemp(prefix="cadastra-land-"))
     folder = _archives(base / "june", [_line("00000001", "20200101"), '"broken";"line"'])
-    copies = Path(shared_dir(spark).removeprefix("file:"))
-    before = set(copies.glob("*/*"))
+    monkeypatch.setattr(session, "shared_dir", lambda spark: f"{base}/shared")
     landing.land_archives(spark, folder, "2026-06", f"{base}/t6")
-    assert set(copies.glob("*/*")) == before
+    assert not (base / "shared").exists()
     landed = RegistryTables(spark, f"{base}/t6")
     assert landed.estabelecimentos.count() == 1 and landed.table("rejeitadas").count() == 1
